@@ -317,3 +317,78 @@ def period_trends(features: DataFrame, keys: Sequence[str] = (), y="media_pressu
         F.when(F.col("n") >= 60, F.col("mo")).otherwise(0.0).alias("monthly_trend"),
         "global_risk_proxy",
     )
+
+
+def article_series(latest_views: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Per (article_key, date): latest-fetch views and distinct edits.
+
+    ``article_key`` writes the article with spaces for underscores, so the
+    page-view and edit spellings of one article form one series.  A day on
+    either side gives a row; the missing side is 0.
+    """
+    key = F.regexp_replace(F.col("article"), "_", " ")
+    views = latest_views.groupBy(key.alias("article_key"), "date").agg(
+        F.coalesce(F.sum("views"), F.lit(0)).alias("views")
+    )
+    edits = (
+        revisions.where(F.col("date").isNotNull() & F.col("rev_id").isNotNull())
+        .groupBy(key.alias("article_key"), "date")
+        .agg(F.count_distinct("rev_id").alias("revisions"))
+    )
+    return views.join(edits, ["article_key", "date"], "full").select(
+        "article_key",
+        "date",
+        F.coalesce(F.col("views"), F.lit(0)).cast("bigint").alias("views"),
+        F.coalesce(F.col("revisions"), F.lit(0)).cast("bigint").alias("revisions"),
+    )
+
+
+def article_pressure_features(series: DataFrame) -> DataFrame:
+    """Per-article pressure score (views 0.75, edits 0.25) with lags and label."""
+    logged = series.withColumns(
+        {
+            "_lv": F.log1p(F.col("views").cast("double")),
+            "_lr": F.log1p(F.col("revisions").cast("double")),
+        }
+    )
+    out = pressure_series(logged, ["article_key"], (("_lv", 0.75), ("_lr", 0.25)))
+    return out.select(
+        "article_key",
+        "date",
+        "views",
+        "revisions",
+        "score",
+        "score_lag1",
+        "score_7d_avg",
+        "next_score",
+        "threshold",
+        "label",
+    )
+
+
+def query_pressure_features(news_daily: DataFrame) -> DataFrame:
+    """Per news query, the news pressure score (log volume 0.7, negative tone 0.3)."""
+    filled = news_daily.select(
+        "query_id",
+        "date",
+        F.coalesce(F.col("volume"), F.lit(0.0)).alias("volume"),
+        F.coalesce(F.col("avg_tone"), F.lit(0.0)).alias("avg_tone"),
+    ).withColumns(
+        {
+            "_lv": F.log1p(F.col("volume")),
+            "_nt": F.greatest(-F.col("avg_tone"), F.lit(0.0)),
+        }
+    )
+    out = pressure_series(filled, ["query_id"], (("_lv", 0.7), ("_nt", 0.3)))
+    return out.select(
+        "query_id",
+        "date",
+        "volume",
+        "avg_tone",
+        "score",
+        "score_lag1",
+        "score_7d_avg",
+        "next_score",
+        "threshold",
+        "label",
+    )

@@ -270,3 +270,38 @@ def merge_headline_history(
     return stored.select(*collect.HISTORY_COLUMNS).unionByName(
         new_rows.select(*collect.HISTORY_COLUMNS)
     )
+
+
+def selected_theme_counts(
+    theme_daily: DataFrame,
+    known_themes: Sequence[str],
+    lo: str,
+    hi: str,
+    selection: Sequence[str],
+) -> DataFrame:
+    """Daily counts of the selected themes in a date window, in long form.
+
+    Unknown theme names are ignored; an empty selection gives no rows.
+    """
+    lo, hi = _window_bounds(lo, hi)
+    chosen = [t for t in known_themes if t in set(selection)]
+    empty = "date date, theme string, count bigint"
+    if not chosen:
+        return theme_daily.sparkSession.createDataFrame([], empty)
+    window = theme_daily.where(
+        F.col("date").between(F.lit(lo).cast("date"), F.lit(hi).cast("date"))
+    )
+    return window.select(
+        "date",
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(t).alias("theme"),
+                        F.col(theme_column(t)).cast("bigint").alias("count"),
+                    )
+                    for t in chosen
+                ]
+            )
+        ),
+    )
