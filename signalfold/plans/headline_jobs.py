@@ -132,10 +132,10 @@ def merge_headline_history(spark: SparkSession, base_dir: str) -> DataFrame:
     stored = collect.headline_history(items.where(F.col("batch_id") < last_batch), inp.relevance_terms)
     batch = items.where(F.col("batch_id") == last_batch)
     merged = headlines.merge_headline_history(stored, batch, inp.relevance_terms)
-    landed = write_table(merged, session.output_path(spark, "rss_headlines_merged"))
+    landed = write_table(merged, session.output_path(spark, "rss_headlines_merged", base_dir))
     write_table(
         collect.daily_headline_counts(landed.table, inp.feeds),
-        session.output_path(spark, "rss_daily_features_merged"),
+        session.output_path(spark, "rss_daily_features_merged", base_dir),
         sort_within=["date"],
     )
     return landed.table

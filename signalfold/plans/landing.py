@@ -29,11 +29,11 @@ def land_page_views(spark: SparkSession, base_dir: str) -> Landed:
     inp = Inputs(spark, base_dir)
     write_table(
         inp.latest_views.select("date", "article", "views"),
-        session.output_path(spark, "wikimedia_article_views"),
+        session.output_path(spark, "wikimedia_article_views", base_dir),
         partition_by=None,
     )
     daily = write_table(
-        inp.page_views_daily, session.output_path(spark, "wikimedia_daily"), sort_within=["date"]
+        inp.page_views_daily, session.output_path(spark, "wikimedia_daily", base_dir), sort_within=["date"]
     )
     return _report("collect_page_views", daily)
 
@@ -41,11 +41,11 @@ def land_page_views(spark: SparkSession, base_dir: str) -> Landed:
 def land_revisions(spark: SparkSession, base_dir: str) -> Landed:
     inp = Inputs(spark, base_dir)
     write_table(
-        collect.raw_revisions(inp.t.revisions), session.output_path(spark, "wikipedia_revisions_raw")
+        collect.raw_revisions(inp.t.revisions), session.output_path(spark, "wikipedia_revisions_raw", base_dir)
     )
     daily = write_table(
         inp.revisions_daily,
-        session.output_path(spark, "wikipedia_revisions_daily"),
+        session.output_path(spark, "wikipedia_revisions_daily", base_dir),
         sort_within=["date"],
     )
     return _report("collect_revisions", daily)
@@ -54,26 +54,26 @@ def land_revisions(spark: SparkSession, base_dir: str) -> Landed:
 def land_headlines(spark: SparkSession, base_dir: str) -> Landed:
     inp = Inputs(spark, base_dir)
     history = inp.headline_history.orderBy("date", "source", "published", "title")
-    landed = write_table(history, session.output_path(spark, "rss_headlines"))
+    landed = write_table(history, session.output_path(spark, "rss_headlines", base_dir))
     counts = collect.daily_headline_counts(landed.table, inp.feeds)
-    write_table(counts, session.output_path(spark, "rss_daily_features"), sort_within=["date"])
+    write_table(counts, session.output_path(spark, "rss_daily_features", base_dir), sort_within=["date"])
     return _report("collect_headlines", landed)
 
 
 def land_news_timeline(spark: SparkSession, base_dir: str) -> Landed:
     inp = Inputs(spark, base_dir)
     daily = write_table(
-        inp.news_daily, session.output_path(spark, "news_daily"), sort_within=["query_id", "date"]
+        inp.news_daily, session.output_path(spark, "news_daily", base_dir), sort_within=["query_id", "date"]
     )
     return _report("collect_news_timeline", daily)
 
 
 def land_hotspots(spark: SparkSession, base_dir: str) -> Landed:
     inp = Inputs(spark, base_dir)
-    cleaned = write_table(inp.hotspots_clean, session.output_path(spark, "firms_hotspots"))
+    cleaned = write_table(inp.hotspots_clean, session.output_path(spark, "firms_hotspots", base_dir))
     daily = write_table(
         collect.daily_hotspots(cleaned.table),
-        session.output_path(spark, "firms_daily"),
+        session.output_path(spark, "firms_daily", base_dir),
         sort_within=["date"],
     )
     return _report("collect_hotspots", daily)
@@ -83,7 +83,7 @@ def land_conflict_events(spark: SparkSession, base_dir: str) -> Landed:
     inp = Inputs(spark, base_dir)
     events = write_table(
         collect.select_conflict_events(inp.t.conflict_events),
-        session.output_path(spark, "conflict_events"),
+        session.output_path(spark, "conflict_events", base_dir),
     )
     return _report("collect_conflict_events", events)
 
@@ -176,7 +176,7 @@ def daily_headline_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Relevant headlines per day and feed, plus the daily total."""
     inp = Inputs(spark, base_dir)
     return write_table(
-        inp.headline_counts, session.output_path(spark, "rss_daily_features"), sort_within=["date"]
+        inp.headline_counts, session.output_path(spark, "rss_daily_features", base_dir), sort_within=["date"]
     ).table
 
 

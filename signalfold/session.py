@@ -9,6 +9,7 @@ machine-local temporary folder: a session without either setting is an error.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,8 +64,21 @@ def output_root(spark: SparkSession) -> str:
     return base.rstrip("/") + "/signalfold-tables"
 
 
-def output_path(spark: SparkSession, name: str) -> str:
-    return f"{output_root(spark)}/{name}"
+def output_path(spark: SparkSession, name: str, base_dir: str | None = None) -> str:
+    """Location of a written table or model.
+
+    With ``base_dir`` the path is namespaced by the landing folder it was
+    built from, so tables and models of different inputs never mix.
+    """
+    if base_dir is None:
+        return f"{output_root(spark)}/{name}"
+    return f"{output_root(spark)}/{dataset_slug(base_dir)}/{name}"
+
+
+def dataset_slug(base_dir: str) -> str:
+    clean = base_dir.rstrip("/")
+    tail = "".join(ch if ch.isalnum() else "_" for ch in clean.rsplit("/", 1)[-1])
+    return f"{tail}-{hashlib.sha1(clean.encode()).hexdigest()[:8]}"
 
 
 def scratch_path(spark: SparkSession, prefix: str) -> str:
