@@ -32,8 +32,8 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the cluster.
+def checkpoint_dir(spark: SparkSession) -> str | None:
+    """The shared checkpoint folder named by the cluster, or None if unset.
 
     Registers it with the SparkContext when only the setting is present, so
     that ``DataFrame.checkpoint()`` works.
@@ -44,24 +44,29 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     conf_dir = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if not conf_dir:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
+        return None
     sc.setCheckpointDir(conf_dir)
     return sc.getCheckpointDir() or conf_dir
 
 
 def output_root(spark: SparkSession) -> str:
-    """Root folder for tables and models written by the jobs."""
+    """Root folder for tables and models written by the jobs.
+
+    ``spark.signalfold.output.dir`` when set; else a sub-folder of the
+    cluster's checkpoint folder; else a sub-folder of the SQL warehouse.
+    """
     explicit = spark.conf.get(OUTPUT_DIR_CONF, None)
     if explicit:
         return explicit.rstrip("/")
     base = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(
         CHECKPOINT_CONF, None
     )
-    if not base:
-        base = checkpoint_dir(spark)
-    return base.rstrip("/") + "/signalfold-tables"
+    if base:
+        return base.rstrip("/") + "/signalfold-tables"
+    registered = spark.sparkContext.getCheckpointDir()
+    if registered:
+        return registered.rstrip("/") + "/signalfold-tables"
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/signalfold"
 
 
 def output_path(spark: SparkSession, name: str, base_dir: str | None = None) -> str:
@@ -87,13 +92,19 @@ def scratch_path(spark: SparkSession, prefix: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return it.
+    """Materialise ``df`` in shared storage and return it with a short lineage.
 
     Used before iterative work (model fits, recursive forecasts) so that lost
-    executors recompute from the checkpoint, not from the raw scans.
+    executors recompute from the materialised copy, not from the raw scans.
+    With a checkpoint folder this is ``DataFrame.checkpoint()``; without one
+    the frame is written as a table under the output root and read back.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    if checkpoint_dir(spark):
+        return df.checkpoint(eager=True)
+    path = scratch_path(spark, "lineage")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def compact(df: DataFrame, rows_per_partition: int = 200_000) -> DataFrame:
