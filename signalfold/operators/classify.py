@@ -15,13 +15,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from signalfold import session
+from signalfold.operators import forest
+
 BASELINE = "Dummy majority baseline"
 LOGISTIC = "Logistic Regression"
 RIDGE = "Ridge Classifier"
@@ -341,32 +344,18 @@ def fit_forest(
     seed: int = SEED,
     balanced: bool = True,
 ):
-    """Class-balanced random forest on unscaled features (MLlib)."""
+    """Class-balanced random forest on unscaled features (MLlib, fitted in parts)."""
     data = with_weights(train, label) if balanced else train.withColumn("weight", F.lit(1.0))
-    data = _assemble(data.withColumn("_y", F.col(label).cast("double")), features)
-    rf = RandomForestClassifier(
-        featuresCol="features",
-        labelCol="_y",
-        weightCol="weight",
-        numTrees=trees,
-        minInstancesPerNode=min_leaf,
-        featureSubsetStrategy="sqrt",
-        maxDepth=FOREST_MAX_DEPTH,
-        maxBins=64,
-        subsamplingRate=1.0,
-        bootstrap=True,
-        seed=seed,
-        maxMemoryInMB=1024,
-        cacheNodeIds=True,
+    data = session.compact(data)
+    return forest.fit_forest(
+        data, features, label, "classifier", trees, min_leaf, "sqrt", seed, weight_col="weight",
+        max_depth=FOREST_MAX_DEPTH,
     )
-    return rf.fit(data)
 
 
 def forest_probability(model, df: DataFrame, features: Sequence[str]) -> DataFrame:
-    scored = model.transform(_assemble(df, features))
-    return scored.withColumn("probability", vector_to_array("probability")[1]).drop(
-        "features", "rawPrediction", "prediction"
-    )
+    """Mean class-1 leaf share over the trees, as ``probability``."""
+    return model.probability(df)
 
 
 def probability_predictions(scored: DataFrame, label: str = "label") -> DataFrame:

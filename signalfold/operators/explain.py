@@ -41,8 +41,19 @@ class Tree:
         return float((self.value[leaves] * self.cover[leaves]).sum() / self.cover[leaves].sum())
 
 
-def read_forest_nodes(spark: SparkSession, model_path: str) -> list[Tree]:
-    """Trees of a saved MLlib forest classifier; a node's value is its class-1 share."""
+def read_forest_nodes(spark: SparkSession, model_paths: Sequence[str]) -> list[Tree]:
+    """Trees of saved MLlib forest classifiers; a node's value is its class-1 share.
+
+    Several paths are the parts of one forest with equal tree counts, so
+    their trees together form the forest.
+    """
+    trees: list[Tree] = []
+    for path in model_paths:
+        trees.extend(_read_one_forest(spark, path))
+    return trees
+
+
+def _read_one_forest(spark: SparkSession, model_path: str) -> list[Tree]:
     data = spark.read.parquet(f"{model_path}/data")
     rows = (
         data.select(

@@ -11,13 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalfold import session
 from signalfold.functions.scaling import clamp01
+from signalfold.operators import forest
 from signalfold.operators.features import AR_FEATURES, autoregressive_frame
 
 FOREST_TREES = 400
@@ -53,25 +52,15 @@ def split_rows(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def fit_regressor(train: DataFrame, label: str, seed: int = 42):
-    data = VectorAssembler(inputCols=list(AR_FEATURES), outputCol="features").transform(train)
-    rf = RandomForestRegressor(
-        featuresCol="features",
-        labelCol=label,
-        numTrees=FOREST_TREES,
-        minInstancesPerNode=FOREST_MIN_LEAF,
-        featureSubsetStrategy="all",
-        maxDepth=30,
-        maxBins=64,
-        seed=seed,
-        maxMemoryInMB=1024,
-        cacheNodeIds=True,
+    """Forest regressor on the autoregressive features (all features per split)."""
+    return forest.fit_forest(
+        session.compact(train), AR_FEATURES, label, "regressor", FOREST_TREES, FOREST_MIN_LEAF,
+        "all", seed,
     )
-    return rf.fit(data.withColumn(label, F.col(label).cast("double")))
 
 
 def _predict(model, df: DataFrame) -> DataFrame:
-    data = VectorAssembler(inputCols=list(AR_FEATURES), outputCol="features").transform(df)
-    return model.transform(data).drop("features")
+    return model.predict(df)
 
 
 def _features_from_history(arr: Column, target_date: Column, first_date: Column) -> dict:

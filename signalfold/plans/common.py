@@ -12,6 +12,10 @@ from signalfold.operators import collect, features, headlines, topics
 from signalfold.sources.tables import Tables
 
 
+REUSE_CONF = "spark.signalfold.reuseFeatureTable"
+_FEATURE_TABLES: dict[tuple[str, str], DataFrame] = {}
+
+
 class Inputs:
     """The landing folder of one job and the derived tables it shares.
 
@@ -115,9 +119,19 @@ class Inputs:
         """The daily feature table, materialised once in the checkpoint folder.
 
         It is a few hundred rows per series but is the input of every model,
-        so its lineage (all raw scans) is cut before fitting.
+        so its lineage (all raw scans) is cut before fitting.  A landing
+        folder is an immutable snapshot, so within one application the
+        materialised table is shared by every job reading the same folder
+        (``spark.signalfold.reuseFeatureTable=false`` turns this off).
         """
-        return session.cut_lineage(features.build_feature_table(self.daily_sources))
+        key = (self.spark.sparkContext.applicationId, self.base_dir.rstrip("/"))
+        reuse = self.spark.conf.get(REUSE_CONF, "true").lower() == "true"
+        if reuse and key in _FEATURE_TABLES:
+            return _FEATURE_TABLES[key]
+        table = session.cut_lineage(features.build_feature_table(self.daily_sources))
+        if reuse:
+            _FEATURE_TABLES[key] = table
+        return table
 
     @cached_property
     def ar_frame(self) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from signalfold import session
 from signalfold.operators import alerts, anomaly, classify, explain, features, forecast, profile, regimes
 from signalfold.operators.features import CLASSIFIER_FEATURES
+from signalfold.operators.forest import ForestEnsemble
 from signalfold.plans import model_jobs, topic_jobs
 from signalfold.plans.common import Inputs
 
@@ -96,7 +97,8 @@ def _forest_path(spark: SparkSession, base_dir: str):
     model = model_jobs.saved_or_trained(spark, base_dir)
     if model is None or model.kind != "forest":
         return None, model
-    return f"{model_jobs.model_path(spark, base_dir)}/model", model
+    root = f"{model_jobs.model_path(spark, base_dir)}/model"
+    return ForestEnsemble.part_paths(root, model.forest_parts), model
 
 
 def latest_attributions(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -285,7 +285,7 @@ def feature_importances(spark: SparkSession, base_dir: str) -> DataFrame:
     model = saved_or_trained(spark, base_dir)
     feats = list(CLASSIFIER_FEATURES) if model is None else model.features
     if model is not None and model.kind == "forest":
-        values = [float(v) for v in model.model.featureImportances.toArray()]
+        values = [float(v) for v in model.model.feature_importances()]
     else:
         values = [0.0] * len(feats)
     df = spark.createDataFrame(list(zip(feats, values)), "feature string, importance double")

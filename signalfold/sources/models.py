@@ -11,12 +11,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.ml.classification import LogisticRegressionModel, RandomForestClassificationModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from signalfold.operators import classify
+from signalfold.operators.forest import ForestEnsemble
 
 
 METADATA_SCHEMA = T.StructType(
@@ -35,6 +36,7 @@ METADATA_SCHEMA = T.StructType(
         T.StructField("train_rows", T.LongType()),
         T.StructField("test_rows", T.LongType()),
         T.StructField("selection_metric", T.StringType()),
+        T.StructField("forest_parts", T.IntegerType()),
     ]
 )
 
@@ -55,6 +57,7 @@ class SavedClassifier:
     baseline_prediction: int = 0
     train_rows: int = 0
     test_rows: int = 0
+    forest_parts: int = 0
 
     @property
     def has_probability(self) -> bool:
@@ -107,12 +110,15 @@ class SavedClassifier:
             "train_rows": int(self.train_rows),
             "test_rows": int(self.test_rows),
             "selection_metric": "f1",
+            "forest_parts": len(self.model.models) if self.kind == "forest" else 0,
         }
         spark.createDataFrame([meta], METADATA_SCHEMA).coalesce(1).write.mode("overwrite").json(
             f"{path}/metadata"
         )
-        if self.kind in ("logistic", "forest") and self.model is not None:
+        if self.kind == "logistic" and self.model is not None:
             self.model.write().overwrite().save(f"{path}/model")
+        if self.kind == "forest" and self.model is not None:
+            self.model.save(f"{path}/model")
         if self.kind == "knn" and self.reference is not None:
             self.reference.write.mode("overwrite").parquet(f"{path}/reference")
 
@@ -137,7 +143,7 @@ def load_classifier(spark: SparkSession, path: str) -> SavedClassifier | None:
     if kind == "logistic" and meta["used"]:
         model = LogisticRegressionModel.load(f"{path}/model")
     elif kind == "forest":
-        model = RandomForestClassificationModel.load(f"{path}/model")
+        model = ForestEnsemble.load(f"{path}/model", "classifier", int(meta["forest_parts"]), features)
     elif kind == "knn":
         reference = spark.read.parquet(f"{path}/reference")
     return SavedClassifier(
@@ -155,4 +161,5 @@ def load_classifier(spark: SparkSession, path: str) -> SavedClassifier | None:
         baseline_prediction=int(meta["baseline_prediction"]),
         train_rows=int(meta["train_rows"]),
         test_rows=int(meta["test_rows"]),
+        forest_parts=int(meta["forest_parts"] or 0),
     )
