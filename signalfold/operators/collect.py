@@ -31,14 +31,13 @@ def latest_article_views(article_views: DataFrame) -> DataFrame:
     """One row per (article, date): the views of the latest fetch.
 
     Exact repeats share their ``fetched_at`` and value, so the choice is
-    deterministic.  ``max`` of a (fetched_at, views) struct aggregates
-    partially before the shuffle.
+    deterministic.  ``max_by`` over fixed-width columns is a hash aggregate
+    that combines partially before the shuffle.
     """
     return (
         article_views.where(F.col("date").isNotNull() & F.col("article").isNotNull())
         .groupBy("date", "article")
-        .agg(F.max(F.struct("fetched_at", "views")).alias("v"))
-        .select("date", "article", F.col("v.views").alias("views"))
+        .agg(F.max_by("views", "fetched_at").alias("views"))
     )
 
 
