@@ -62,7 +62,7 @@ def _read_one_forest(spark: SparkSession, model_path: str) -> list[Tree]:
             F.col("nodeData.leftChild").alias("left"),
             F.col("nodeData.rightChild").alias("right"),
             F.col("nodeData.split.featureIndex").alias("feature"),
-            F.element_at("nodeData.split.leftCategoriesOrThreshold", 1).alias("threshold"),
+            F.try_element_at("nodeData.split.leftCategoriesOrThreshold", F.lit(1)).alias("threshold"),
             F.col("nodeData.impurityStats").alias("stats"),
         )
         .orderBy("treeID", "id")

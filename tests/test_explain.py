@@ -59,3 +59,30 @@ def test_local_accuracy_of_forest():
     phi = forest_shap(trees, x, 3)
     prediction = np.mean([t.predict(x) for t in trees])
     assert forest_expected_value(trees) + phi.sum() == pytest.approx(prediction, abs=1e-9)
+
+
+def test_attributions_of_a_saved_mllib_forest_add_up(spark):
+    import os
+    import tempfile
+
+    from signalfold.operators import classify, explain
+    from signalfold.operators.forest import ForestEnsemble
+
+    rng = np.random.default_rng(11)
+    x = rng.normal(size=(200, 3))
+    y = (x[:, 0] + 0.5 * x[:, 1] > 0).astype(int)
+    rows = [(i, int(y[i]), *map(float, x[i])) for i in range(200)]
+    df = spark.createDataFrame(rows, "id long, label int, a double, b double, c double")
+    model = classify.fit_forest(df, ["a", "b", "c"], "label", trees=8, min_leaf=5)
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "forest")
+    model.save(path)
+    trees = explain.read_forest_nodes(spark, ForestEnsemble.part_paths(path, len(model.models)))
+    assert len(trees) == 8
+    probe = df.where("id < 5")
+    probs = {r.id: r.probability for r in model.probability(probe).collect()}
+    attr = explain.attributions(probe, trees, ["a", "b", "c"], key="id").toPandas()
+    base = explain.forest_expected_value(trees)
+    for key, group in attr.groupby("id"):
+        assert base + group["shap_value"].sum() == pytest.approx(probs[key], abs=1e-6)
+        x_row = np.array([float(v) for v in group.sort_values("feature")["value"]])
+        assert np.mean([t.predict(x_row) for t in trees]) == pytest.approx(probs[key], abs=1e-9)
