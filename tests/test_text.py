@@ -4,6 +4,7 @@ from signalfold.functions import dates, text
 
 
 def test_clean_html_worked_example(spark):
+    # made-up HTML fragments for the test
     df = spark.createDataFrame(
         [("<p>Oil&nbsp;&amp; gas</p> &lt;b&gt;up&lt;/b&gt;",), (None,), ("  a \tb  ",), ("<script>x</script>y",)],
         "t string",
@@ -18,6 +19,7 @@ def test_keyword_hits_counts_each_keyword_once(spark):
         "diplomacy": ["talks", "envoy"],
         "risk": ["warning", "tension"],
     }
+    # a made-up headline and a small made-up lexicon
     df = spark.createDataFrame([("Strikes move toward talks; strike again",)], "t string")
     low = F.lower(F.col("t"))
     row = df.select(*[text.keyword_hits(low, kws).alias(k) for k, kws in themes.items()]).first()
@@ -34,6 +36,7 @@ def test_contains_any_and_groups(spark):
 
 
 def test_feed_entry_date_formats(spark):
+    # made-up feed dates in the formats feeds use, with made-up fetch times
     import datetime as dt
 
     rows = [
