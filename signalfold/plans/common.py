@@ -13,7 +13,7 @@ from signalfold.sources.tables import Tables
 
 
 REUSE_CONF = "spark.signalfold.reuseFeatureTable"
-_FEATURE_TABLES: dict[tuple[str, str], DataFrame] = {}
+_FEATURE_TABLES: dict[tuple[str, str, str], DataFrame] = {}
 
 
 class Inputs:
@@ -124,11 +124,18 @@ class Inputs:
         materialised table is shared by every job reading the same folder
         (``spark.signalfold.reuseFeatureTable=false`` turns this off).
         """
-        key = (self.spark.sparkContext.applicationId, self.base_dir.rstrip("/"))
+        return self.shared(
+            "feature_table",
+            lambda: session.cut_lineage(features.build_feature_table(self.daily_sources)),
+        )
+
+    def shared(self, name: str, build) -> DataFrame:
+        """A materialised table of this landing folder, built once per application."""
+        key = (self.spark.sparkContext.applicationId, self.base_dir.rstrip("/"), name)
         reuse = self.spark.conf.get(REUSE_CONF, "true").lower() == "true"
         if reuse and key in _FEATURE_TABLES:
             return _FEATURE_TABLES[key]
-        table = session.cut_lineage(features.build_feature_table(self.daily_sources))
+        table = build()
         if reuse:
             _FEATURE_TABLES[key] = table
         return table

@@ -20,6 +20,11 @@ DEFAULT_TIMELINE_WINDOW = ("2025-01-01", "2026-05-31")
 
 
 def anomaly_table(inp: Inputs) -> DataFrame:
+    """Isolation-forest scores of every feature-table day, materialised once."""
+    return inp.shared("anomalies", lambda: session.cut_lineage(_score_anomalies(inp)))
+
+
+def _score_anomalies(inp: Inputs) -> DataFrame:
     """Isolation-forest scores of every feature-table day over eight signals."""
     themes = [f"theme_{t.name}" for t in inp.themes]
     base = inp.feature_table.select("date", *ANOMALY_SIGNALS).join(
@@ -35,7 +40,13 @@ def anomaly_table(inp: Inputs) -> DataFrame:
 
 
 def forecast_table(inp: Inputs) -> DataFrame:
-    return forecast.recursive_forecast(inp.feature_table, [], "media_pressure_score")
+    """The ten-day forecast of the pressure score, materialised once."""
+    return inp.shared(
+        "forecast",
+        lambda: session.cut_lineage(
+            forecast.recursive_forecast(inp.feature_table, [], "media_pressure_score")
+        ),
+    )
 
 
 def conflict_regimes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -159,10 +170,10 @@ class Snapshot:
         return model_jobs.current_probability(self.spark, self.base_dir)
 
     def anomalies(self) -> DataFrame:
-        return session.cut_lineage(anomaly_table(self.inp))
+        return anomaly_table(self.inp)
 
     def forecast(self) -> DataFrame:
-        return session.cut_lineage(forecast_table(self.inp))
+        return forecast_table(self.inp)
 
     def regions(self) -> DataFrame:
         return session.cut_lineage(topic_jobs.build_region_snapshot(self.inp))
