@@ -119,7 +119,9 @@ class Classifiers:
         )
         if name == classify.LOGISTIC:
             m = self.logistic_model
-            return SavedClassifier(kind="logistic", model=m.model, used=m.used, **common)
+            return SavedClassifier(
+                kind="logistic", intercept=m.intercept, coefficients=m.coefficients, **common
+            )
         if name == classify.RIDGE:
             m = self.ridge_model
             return SavedClassifier(

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -79,7 +78,7 @@ class SavedClassifier:
                 }
             )
         if self.kind == "logistic":
-            lm = classify.LogisticModel(self.scaler, self.used, self.model)
+            lm = classify.LogisticModel(self.scaler, self.intercept, self.coefficients)
             out = lm.score(filled)
         elif self.kind == "forest":
             out = classify.forest_probability(self.model, filled, self.features)
@@ -115,8 +114,6 @@ class SavedClassifier:
         spark.createDataFrame([meta], METADATA_SCHEMA).coalesce(1).write.mode("overwrite").json(
             f"{path}/metadata"
         )
-        if self.kind == "logistic" and self.model is not None:
-            self.model.write().overwrite().save(f"{path}/model")
         if self.kind == "forest" and self.model is not None:
             self.model.save(f"{path}/model")
         if self.kind == "knn" and self.reference is not None:
@@ -140,9 +137,7 @@ def load_classifier(spark: SparkSession, path: str) -> SavedClassifier | None:
     kind = meta["kind"]
     model = None
     reference = None
-    if kind == "logistic" and meta["used"]:
-        model = LogisticRegressionModel.load(f"{path}/model")
-    elif kind == "forest":
+    if kind == "forest":
         model = ForestEnsemble.load(f"{path}/model", "classifier", int(meta["forest_parts"]), features)
     elif kind == "knn":
         reference = spark.read.parquet(f"{path}/reference")
