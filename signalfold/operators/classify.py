@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
@@ -133,77 +134,44 @@ class LogisticModel:
     """Balanced L2 logistic regression on standardised features."""
 
     scaler: Scaler
-    intercept: float
-    coefficients: list[float]
-
-    def margin(self):
-        total = F.lit(self.intercept)
-        for c, f, m, sd in zip(self.coefficients, self.scaler.features, self.scaler.mean, self.scaler.scale):
-            total = total + F.lit(c) * ((F.col(f).cast("double") - F.lit(m)) / F.lit(sd))
-        return total
+    used: list[str]
+    model: object  # pyspark LogisticRegressionModel
 
     def score(self, df: DataFrame) -> DataFrame:
-        return df.withColumn("probability", F.lit(1.0) / (F.lit(1.0) + F.exp(-self.margin())))
-
-
-def _gram_sums(df: DataFrame, cols: list, weight, target=None):
-    """One aggregate of ``sum(weight * c_i * c_j)`` (i <= j) and ``sum(c_i * target)``."""
-    d = len(cols)
-    aggs = []
-    for i in range(d):
-        for j in range(i, d):
-            aggs.append(F.sum(weight * cols[i] * cols[j]).alias(f"a{i}_{j}"))
-        if target is not None:
-            aggs.append(F.sum(cols[i] * target).alias(f"b{i}"))
-    row = df.agg(*aggs).first()
-    a = np.zeros((d, d))
-    b = np.zeros(d)
-    for i in range(d):
-        if target is not None:
-            b[i] = row[f"b{i}"] or 0.0
-        for j in range(i, d):
-            a[i, j] = a[j, i] = row[f"a{i}_{j}"] or 0.0
-    return a, b
-
-
-def fit_logistic(
-    train: DataFrame, scaler: Scaler, label: str = "label", max_iter: int = 100, tol: float = 1e-10
-) -> LogisticModel:
-    """Minimise ``sum(w * logloss) + ||b||^2 / 2`` (intercept free) by Newton steps.
-
-    Each step is one distributed aggregate of the gradient and the Hessian
-    (features-by-features, whatever the row count); the small Newton system
-    is solved on the driver.  The objective is strictly convex, so the
-    optimum is unique and reached in a handful of passes.
+        z = df.select("*", *self.scaler.columns("z_"))
+        if not self.used:
+            return df.withColumn("probability", F.lit(0.5))
+        scored = self.model.transform(_assemble(z, ["z_" + f for f in self.used]))
+        return scored.withColumn(
+            "probability", vector_to_array("probability")[1]
+        ).select(*df.columns, "probability")
+
+
+def fit_logistic(train: DataFrame, scaler: Scaler, label: str = "label") -> LogisticModel:
+    """Minimise ``sum(w * logloss) + ||b||^2 / 2`` (intercept free).
+
+    MLlib's objective is the weighted mean loss plus ``regParam * ||b||^2 /
+    2``, so ``regParam = 1 / sum(w)``.  Balanced weights sum to the training
+    row count.  Features constant in training carry no signal and are left
+    out; the optimum is unchanged.
     """
-    z = with_weights(train, label).select(
-        *scaler.columns("z_"), "weight", F.col(label).cast("double").alias("_y")
+    used = varying(scaler, train)
+    z = with_weights(train, label).select("*", *scaler.columns("z_"))
+    n = z.agg(F.sum("weight")).first()[0] or 1.0
+    lr = LogisticRegression(
+        featuresCol="features",
+        labelCol="_y",
+        weightCol="weight",
+        maxIter=1000,
+        tol=1e-12,
+        regParam=1.0 / n,
+        elasticNetParam=0.0,
+        standardization=False,
+        fitIntercept=True,
     )
-    z = session.compact(z).persist()
-    cols = [F.lit(1.0)] + [F.col("z_" + f) for f in scaler.features]
-    d = len(cols)
-    beta = np.zeros(d)
-    penalty = np.eye(d)
-    penalty[0, 0] = 0.0
-    for _ in range(max_iter):
-        eta = F.lit(float(beta[0]))
-        for c, bj in zip(cols[1:], beta[1:]):
-            eta = eta + F.lit(float(bj)) * c
-        p = F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
-        stepped = z.withColumn("_p", p)
-        hess, grad = _gram_sums(
-            stepped,
-            cols,
-            F.col("weight") * F.col("_p") * (F.lit(1.0) - F.col("_p")),
-            target=F.col("weight") * (F.col("_p") - F.col("_y")),
-        )
-        grad = grad + penalty @ beta
-        step = np.linalg.solve(hess + penalty, grad)
-        beta = beta - step
-        if np.max(np.abs(step)) < tol:
-            break
-    z.unpersist()
-    return LogisticModel(scaler, float(beta[0]), [float(v) for v in beta[1:]])
+    data = _assemble(z.withColumn("_y", F.col(label).cast("double")), ["z_" + f for f in used])
+    model = lr.fit(data) if used else None
+    return LogisticModel(scaler, used, model)
 
 
 @dataclass
@@ -237,8 +205,20 @@ def fit_ridge(train: DataFrame, scaler: Scaler, label: str = "label", alpha: flo
         F.when(F.col(label).cast("int") == 1, 1.0).otherwise(-1.0).alias("_y"),
     )
     cols = [F.lit(1.0)] + [F.col("z_" + f) for f in scaler.features]
-    a, b = _gram_sums(z, cols, F.col("weight"), F.col("weight") * F.col("_y"))
-    penalty = np.eye(len(cols)) * alpha
+    d = len(cols)
+    aggs = []
+    for i in range(d):
+        for j in range(i, d):
+            aggs.append(F.sum(F.col("weight") * cols[i] * cols[j]).alias(f"a{i}_{j}"))
+        aggs.append(F.sum(F.col("weight") * cols[i] * F.col("_y")).alias(f"b{i}"))
+    row = z.agg(*aggs).first()
+    a = np.zeros((d, d))
+    b = np.zeros(d)
+    for i in range(d):
+        b[i] = row[f"b{i}"] or 0.0
+        for j in range(i, d):
+            a[i, j] = a[j, i] = row[f"a{i}_{j}"] or 0.0
+    penalty = np.eye(d) * alpha
     penalty[0, 0] = 0.0
     theta = np.linalg.lstsq(a + penalty, b, rcond=None)[0]
     return RidgeModel(scaler, float(theta[0]), [float(t) for t in theta[1:]])
