@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from signalfold.functions import lexicon, text
+from signalfold.functions import text
 from signalfold.functions.lexicon import Lexicon
 from signalfold.operators import collect
 
@@ -140,28 +141,67 @@ def parse_query_groups(queries: DataFrame) -> DataFrame:
     return terms.where(F.col("term") != "")
 
 
-def query_headline_matches(news_timeline: DataFrame, history: DataFrame) -> DataFrame:
+def _found_terms_literal(history: DataFrame, vocab: Sequence[str]) -> DataFrame:
+    body = text.raw_text("title", "description")
+    found = F.array_compact(F.array(*[F.when(body.contains(F.lit(t)), F.lit(t)) for t in vocab]))
+    return history.select("link", "date", F.explode(found).alias("term"))
+
+
+def _found_terms_automaton(history: DataFrame, vocab: Sequence[str]) -> DataFrame:
+    """Every vocabulary term found in each headline, by an Aho-Corasick scan.
+
+    Used for vocabularies too large to expand into literal expressions: one
+    pass over each text finds all terms, whatever their number.
+    """
+    bc = history.sparkSession.sparkContext.broadcast(list(vocab))
+
+    def run(batches):
+        import ahocorasick
+
+        automaton = ahocorasick.Automaton()
+        for term in bc.value:
+            automaton.add_word(term, term)
+        automaton.make_automaton()
+        for pdf in batches:
+            links, days, terms = [], [], []
+            for link, day, title, desc in zip(pdf["link"], pdf["date"], pdf["title"], pdf["description"]):
+                body = f"{title or ''} {desc or ''}".lower()
+                for term in sorted({found for _, found in automaton.iter(body)}):
+                    links.append(link)
+                    days.append(day)
+                    terms.append(term)
+            yield pd.DataFrame({"link": links, "date": days, "term": terms})
+
+    return history.select("link", "date", "title", "description").mapInPandas(
+        run, "link string, date date, term string"
+    )
+
+
+def query_headline_matches(
+    news_timeline: DataFrame, history: DataFrame, max_literal_terms: int = MAX_QUERY_TERMS
+) -> DataFrame:
     """Per news query and day, the headlines matching its boolean term query.
 
-    Each headline is scanned once for every term of every query (a literal
-    vocabulary, checked to be small); matched terms are exploded and
-    equi-joined to the query terms, so no query-by-headline product is
-    formed.  A headline matches a query when it hits every group.
+    Each headline is scanned once for every term of every query; matched
+    terms are exploded and equi-joined to the query terms, so no
+    query-by-headline product is formed.  A headline matches a query when it
+    hits every group.  Small vocabularies are literal ``contains``
+    expressions; larger ones use an Aho-Corasick scan, so no term is ever
+    dropped.
     """
     queries = news_timeline.select("query_id", "query").distinct()
     qterms = parse_query_groups(queries)
-    vocab_rows = lexicon.collect_dimension(
-        qterms.select("term").distinct(), "query terms", MAX_QUERY_TERMS
-    )
-    vocab = sorted(r.term for r in vocab_rows)
-    body = text.raw_text("title", "description")
-    if vocab:
-        found = F.array_compact(F.array(*[F.when(body.contains(F.lit(t)), F.lit(t)) for t in vocab]))
+    distinct_terms = qterms.select("term").distinct()
+    few = distinct_terms.limit(max_literal_terms + 1).collect()
+    dated = history.where(F.col("date").isNotNull())
+    if len(few) <= max_literal_terms:
+        vocab = sorted(r.term for r in few)
+        hits = _found_terms_literal(dated, vocab) if vocab else None
     else:
-        found = F.array().cast("array<string>")
-    hits = history.where(F.col("date").isNotNull()).select(
-        "link", "date", F.explode(found).alias("term")
-    )
+        vocab = sorted(r.term for r in distinct_terms.collect())
+        hits = _found_terms_automaton(dated, vocab)
+    if hits is None:
+        return history.sparkSession.createDataFrame([], "query_id bigint, date date, matches bigint")
     matched = (
         hits.join(qterms, "term")
         .groupBy("query_id", "link", "date", "n_groups")

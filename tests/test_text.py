@@ -57,3 +57,19 @@ def test_feed_entry_date_formats(spark):
         dt.date(2026, 6, 2),
         dt.date(2026, 6, 2),
     ]
+
+
+def test_query_matches_same_with_literal_and_automaton_scan(spark, sf001):
+    from signalfold.functions import lexicon
+    from signalfold.operators import collect, headlines
+    from signalfold.sources.tables import read_table
+
+    items = read_table(spark, sf001, "feed_items")
+    terms = lexicon.terms(read_table(spark, sf001, "relevance_terms"))
+    history = collect.headline_history(items, terms)
+    news = read_table(spark, sf001, "news_timeline")
+    literal = headlines.query_headline_matches(news, history)
+    scanned = headlines.query_headline_matches(news, history, max_literal_terms=1)
+    a = sorted(tuple(r) for r in literal.collect())
+    b = sorted(tuple(r) for r in scanned.collect())
+    assert a == b and len(a) > 0
