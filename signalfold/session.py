@@ -4,12 +4,14 @@ Jobs write their tables and models under one shared folder.  It is taken from
 ``spark.signalfold.output.dir`` when set, else from a sub-folder of the
 cluster's ``spark.checkpoint.dir``; the same checkpoint folder is used to cut
 lineage with ``DataFrame.checkpoint()``.  Nothing here falls back to a
-machine-local temporary folder: a session without either setting is an error.
+machine-local temporary folder on a cluster: there, a session without either
+setting is an error.
 """
 
 from __future__ import annotations
 
 import hashlib
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +34,13 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def checkpoint_setting(spark: SparkSession) -> str | None:
+    """The value of ``spark.checkpoint.dir`` in the session or its SparkContext."""
+    return spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(
+        CHECKPOINT_CONF, None
+    )
+
+
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared checkpoint folder named by the cluster, or None if unset.
 
@@ -42,7 +51,7 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     current = sc.getCheckpointDir()
     if current:
         return current
-    conf_dir = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
+    conf_dir = checkpoint_setting(spark)
     if not conf_dir:
         return None
     sc.setCheckpointDir(conf_dir)
@@ -53,20 +62,12 @@ def output_root(spark: SparkSession) -> str:
     """Root folder for tables and models written by the jobs.
 
     ``spark.signalfold.output.dir`` when set; else a sub-folder of the
-    cluster's checkpoint folder; else a sub-folder of the SQL warehouse.
+    cluster's checkpoint folder.
     """
     explicit = spark.conf.get(OUTPUT_DIR_CONF, None)
     if explicit:
         return explicit.rstrip("/")
-    base = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(
-        CHECKPOINT_CONF, None
-    )
-    if base:
-        return base.rstrip("/") + "/signalfold-tables"
-    registered = spark.sparkContext.getCheckpointDir()
-    if registered:
-        return registered.rstrip("/") + "/signalfold-tables"
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/signalfold"
+    return (spark.sparkContext.getCheckpointDir() or shared_dir(spark)).rstrip("/") + "/signalfold-tables"
 
 
 def output_path(spark: SparkSession, name: str, base_dir: str | None = None) -> str:
@@ -107,6 +108,35 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def shared_dir(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``, which all executors share.
+
+    A session on one machine (a ``local`` master) may leave it unset and gets a
+    new temporary folder; on a cluster an unset folder is an error, since
+    executors could not read each other's files.
+    """
+    folder = checkpoint_setting(spark)
+    if folder:
+        return folder.rstrip("/")
+    master = spark.sparkContext.master
+    if master != "local" and not master.startswith("local["):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
+    folder = tempfile.mkdtemp(prefix="signalfold-")
+    spark.conf.set(CHECKPOINT_CONF, folder)
+    return folder
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new Parquet folder in shared storage and read it back.
+
+    What follows reads the files, so a lost executor costs no recomputation of
+    what came before, and several readers share one computation.
+    """
+    path = f"{shared_dir(df.sparkSession)}/signalfold-work/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def compact(df: DataFrame, rows_per_partition: int = 200_000) -> DataFrame:
     """Coalesce a small, reused frame to as few partitions as its size needs.
 
