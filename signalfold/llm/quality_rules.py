@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalfold.llm.common import BLANKS, fresh, let, table, words
+from signalfold.llm.common import BLANKS, let, table, words
 
 WINDOW = 8
 
@@ -113,7 +113,7 @@ def measures(text: Column) -> Column:
     )
 
 
-def _passes(rules: tuple[Rule, ...], row: dict[str, Column]) -> list[Column]:
+def _broken(rules: tuple[Rule, ...], row: dict[str, Column]) -> list[Column]:
     """For each rule, its name where the document breaks it, else null."""
     broken = []
     for rule in rules:
@@ -127,50 +127,44 @@ def _passes(rules: tuple[Rule, ...], row: dict[str, Column]) -> list[Column]:
     return broken
 
 
-def judge(
-    docs: DataFrame,
-    text_col: str = "text",
+def quality(
+    text: Column,
     ratio_rules: tuple[Rule, ...] = RATIO_RULES,
     base_rules: tuple[Rule, ...] = BASE_RULES,
-    quality_col: str = "quality",
-) -> DataFrame:
-    """Add one struct column with the counts and the names of broken rules.
+) -> Column:
+    """A struct with a text's counts and the names of the rules it breaks.
 
-    A null or blank text has zero words and fails the length rule. Repeated rows
-    get equal verdicts, an empty table gives no rows, and other columns pass
-    through; an own column with the name ``quality_col`` is replaced.
+    A null or blank text has zero words and fails the length rule.
     """
-    raw = docs.withColumn(quality_col, measures(F.col(text_col)))
-    q = F.col(quality_col)
-    row = {
-        "n_words": q["words"]["n_words"].cast("long"),
-        "word_chars": q["words"]["word_chars"].cast("long"),
-        "n_stop_words": q["words"]["n_stop_words"].cast("long"),
-        "n_echo_words": q["words"]["n_echo_words"].cast("long"),
-        "n_repeat_words": q["words"]["n_repeat_words"].cast("long"),
-        "n_symbols": q["n_symbols"].cast("long"),
-        "n_lines": q["lines"]["n_lines"].cast("long"),
-        "n_dup_lines": q["lines"]["n_dup_lines"].cast("long"),
-    }
-    per_word = F.greatest(row["n_words"], F.lit(1))
-    ratios = {
-        "repeat_percent": 100 * row["n_repeat_words"] / per_word,
-        "mean_word_chars": row["word_chars"] / per_word,
-        "symbols_per_word": row["n_symbols"] / per_word,
-        "stop_word_ratio": row["n_stop_words"] / per_word,
-        "echo_ratio": row["n_echo_words"] / per_word,
-        "dup_line_ratio": row["n_dup_lines"] / F.greatest(row["n_lines"], F.lit(1)),
-    }
-    base = F.array_compact(F.array(*_passes(base_rules, row | ratios)))
-    ratio = F.array_compact(F.array(*_passes(ratio_rules, row | ratios)))
-    return raw.withColumn(
-        quality_col,
-        F.struct(
-            *(c.alias(name) for name, c in row.items()),
-            base.alias("broken_base_rules"),
-            ratio.alias("broken_ratio_rules"),
-        ),
-    )
+
+    def assessed(m: Column) -> Column:
+        row = {
+            "n_words": m["words"]["n_words"],
+            "word_chars": m["words"]["word_chars"],
+            "n_stop_words": m["words"]["n_stop_words"],
+            "n_echo_words": m["words"]["n_echo_words"],
+            "n_repeat_words": m["words"]["n_repeat_words"],
+            "n_symbols": m["n_symbols"],
+            "n_lines": m["lines"]["n_lines"],
+            "n_dup_lines": m["lines"]["n_dup_lines"],
+        }
+        row = {name: count.cast("long") for name, count in row.items()}
+        per_word = F.greatest(row["n_words"], F.lit(1))
+        ratios = {
+            "repeat_percent": 100 * row["n_repeat_words"] / per_word,
+            "mean_word_chars": row["word_chars"] / per_word,
+            "symbols_per_word": row["n_symbols"] / per_word,
+            "stop_word_ratio": row["n_stop_words"] / per_word,
+            "echo_ratio": row["n_echo_words"] / per_word,
+            "dup_line_ratio": row["n_dup_lines"] / F.greatest(row["n_lines"], F.lit(1)),
+        }
+        return F.struct(
+            *(count.alias(name) for name, count in row.items()),
+            F.array_compact(F.array(*_broken(base_rules, row | ratios))).alias("broken_base_rules"),
+            F.array_compact(F.array(*_broken(ratio_rules, row | ratios))).alias("broken_ratio_rules"),
+        )
+
+    return let(measures(text), assessed)
 
 
 def good(quality: Column) -> Column:
@@ -181,17 +175,18 @@ def good(quality: Column) -> Column:
 
 
 def good_documents(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that break no rule, with their columns as they are."""
-    quality = fresh(docs, "quality")
-    judged = judge(docs, text_col, quality_col=quality)
-    return judged.filter(good(F.col(quality))).select(*docs.columns)
+    """The rows of ``docs`` that break no rule, with their columns as they are.
+
+    Repeated rows get equal verdicts, and an empty table stays empty.
+    """
+    return docs.filter(let(quality(F.col(text_col)), good))
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document."""
-    docs = table(spark, base_dir, "documents").select("doc_id", "text")
+    docs = table(spark, base_dir, "documents").select("doc_id", quality(F.col("text")).alias("quality"))
     q = F.col("quality")
-    return judge(docs).select(
+    return docs.select(
         "doc_id",
         *(q[c].alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")),
         (F.size(q["broken_base_rules"]) > 0).alias("base_failed"),
