@@ -8,38 +8,57 @@ from pyspark.sql import functions as F
 from signalfold.session import stored
 
 
+def _to_roots(parents: DataFrame) -> DataFrame:
+    """Let every ``node`` point to the last node on its way up instead of the next."""
+    while True:
+        up = parents.select(F.col("node").alias("via"), F.col("parent").alias("further"))
+        moved = stored(
+            parents.join(up, F.col("parent") == F.col("via")).select(
+                "node", F.col("further").alias("parent"), (F.col("further") != F.col("parent")).alias("moved")
+            ),
+            "parents",
+        )
+        parents = moved.select("node", "parent")
+        if moved.filter("moved").isEmpty():
+            return parents
+
+
 def smallest_reachable(links: DataFrame) -> DataFrame:
     """For each linked ``node``, the smallest node it can reach, as ``component``.
 
-    ``links`` has ``a`` and ``b`` in any direction. Every round hands the smaller
-    label across each link and then follows labels to their own labels, so the
-    number of rounds grows with the logarithm of the longest chain.
+    ``links`` has ``a`` and ``b`` in any direction. In every round each node
+    follows its smallest neighbour up to a root, and only links between different
+    roots go on to the next round, so dense groups shrink at once and long chains
+    take a logarithmic number of steps.
     """
-    both = stored(
-        links.select("a", "b").unionAll(links.select("b", "a")).filter("a != b").distinct(), "links"
-    )
-    labels = stored(
-        both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("component")),
-        "labels",
-    )
-    while True:
-        near = (
-            both.join(labels, both["b"] == labels["node"])
-            .groupBy(F.col("a").alias("near"))
-            .agg(F.min("component").alias("offer"))
-        )
-        step = labels.join(near, F.col("node") == F.col("near")).select(
-            "node", "component", F.least("component", "offer").alias("next")
+    ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+    links = stored(links.select(*ends).filter("a != b").distinct(), "links")
+    found = None
+    while found is None or not links.isEmpty():
+        nearest = (
+            links.selectExpr("a as node", "b as near")
+            .unionAll(links.selectExpr("b as node", "a as near"))
+            .groupBy("node")
+            .agg(F.least("node", F.min("near")).alias("parent"))
         )
-        onward = labels.select(F.col("node").alias("via"), F.col("component").alias("further"))
-        moved = stored(
-            step.join(onward, F.col("next") == F.col("via")).select(
-                "node",
-                F.least("next", "further").alias("component"),
-                (F.least("next", "further") != F.col("component")).alias("moved"),
-            ),
-            "labels",
+        roots = _to_roots(stored(nearest, "parents"))
+        if found is None:
+            found = roots.withColumnRenamed("parent", "component")
+        else:
+            found = stored(
+                found.join(roots.withColumnRenamed("node", "old"), F.col("component") == F.col("old"), "left").select(
+                    "node", F.coalesce("parent", "component").alias("component")
+                ),
+                "components",
+            )
+        from_a = roots.select(F.col("node").alias("a"), F.col("parent").alias("root_a"))
+        from_b = roots.select(F.col("node").alias("b"), F.col("parent").alias("root_b"))
+        links = stored(
+            links.join(from_a, "a")
+            .join(from_b, "b")
+            .filter("root_a != root_b")
+            .select(F.least("root_a", "root_b").alias("a"), F.greatest("root_a", "root_b").alias("b"))
+            .distinct(),
+            "links",
         )
-        labels = moved.select("node", "component")
-        if moved.filter("moved").isEmpty():
-            return labels
+    return found
