@@ -12,9 +12,6 @@ from signalfold.operators import collect, features, headlines, topics
 from signalfold.sources.tables import Tables
 
 
-REUSE_CONF = "spark.signalfold.reuseFeatureTable"
-_FEATURE_TABLES: dict[tuple[str, str, str], DataFrame] = {}
-
 
 class Inputs:
     """The landing folder of one job and the derived tables it shares.
@@ -28,6 +25,7 @@ class Inputs:
         self.spark = spark
         self.base_dir = base_dir
         self.t = Tables(spark, base_dir)
+        self._shared: dict[str, DataFrame] = {}
 
     # configuration tables
     @cached_property
@@ -119,10 +117,8 @@ class Inputs:
         """The daily feature table, materialised once in the checkpoint folder.
 
         It is a few hundred rows per series but is the input of every model,
-        so its lineage (all raw scans) is cut before fitting.  A landing
-        folder is an immutable snapshot, so within one application the
-        materialised table is shared by every job reading the same folder
-        (``spark.signalfold.reuseFeatureTable=false`` turns this off).
+        so its lineage (all raw scans) is cut before fitting. Each job builds
+        its own, so new data in the landing folder is always seen.
         """
         return self.shared(
             "feature_table",
@@ -130,15 +126,10 @@ class Inputs:
         )
 
     def shared(self, name: str, build) -> DataFrame:
-        """A materialised table of this landing folder, built once per application."""
-        key = (self.spark.sparkContext.applicationId, self.base_dir.rstrip("/"), name)
-        reuse = self.spark.conf.get(REUSE_CONF, "true").lower() == "true"
-        if reuse and key in _FEATURE_TABLES:
-            return _FEATURE_TABLES[key]
-        table = build()
-        if reuse:
-            _FEATURE_TABLES[key] = table
-        return table
+        """A materialised table that the parts of one job share."""
+        if name not in self._shared:
+            self._shared[name] = build()
+        return self._shared[name]
 
     @cached_property
     def ar_frame(self) -> DataFrame:

@@ -189,7 +189,7 @@ def decode_rss(documents: DataFrame, doc_col: str = "document", source_col: str
     A missing title stays null; a missing description or date becomes empty
     text.  Malformed documents decode to null and contribute no rows.
     """
-    doc = F.from_xml(F.col(doc_col), RSS_DOCUMENT, {"mode": "PERMISSIVE"})
+    doc = F.from_xml(F.col(doc_col), RSS_DOCUMENT, {"mode": "PERMISSIVE", "ignoreSurroundingSpaces": "false"})
     items = documents.select(F.col(source_col).alias("source"), F.explode(doc["channel"]["item"]).alias("i"))
     return items.select(
         "source",
