@@ -9,7 +9,9 @@ alone, longest first; a task leaves a few sequences partly filled at most.
 from __future__ import annotations
 
 import os
+import unicodedata
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -22,38 +24,103 @@ from pyspark.sql import types as T
 from signalfold.llm.common import fresh, table
 
 #: Words a worker keeps the token ids of.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 1_000_000
+
+#: Marks that the tokenizer parts from the letters before them.
+MARKS = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that never joins words across blanks.
+    """Encodes texts with a tokenizer that composes and lower-cases characters.
 
-    Each distinct word is encoded once and its ids are kept as bytes.
+    The tokenizer must split words at blanks, drop those, and part letters from the
+    marks behind them. Each distinct word is then encoded once and its ids are kept
+    as bytes; a word with marks at its end takes the ids of its letters and marks.
     """
 
     def __init__(self, tokenizer_file: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
+        self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._for_words = Tokenizer.from_file(tokenizer_file)
+        self._for_words.normalizer = normalizers.Sequence([])
+        self._for_runs = Tokenizer.from_file(tokenizer_file)
+        self._for_runs.normalizer = normalizers.Sequence([])
+        self._for_runs.pre_tokenizer = pre_tokenizers.Sequence(
+            [
+                pre_tokenizers.WhitespaceSplit(),
+                pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False),
+            ]
+        )
+        vocabulary = self._tokenizer.get_vocab()
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self._closes = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        if suffix:
+            self._closes[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
         self._ids: dict[bytes, bytes] = {}
 
+    def _each(self, words: list[bytes]) -> list[bytes]:
+        found = self._for_words.encode_batch_fast(
+            [w.decode() for w in words], add_special_tokens=False
+        )
+        return [np.array(f.ids, dtype="<u4").tobytes() for f in found]
+
+    def _runs(self, runs: list[bytes]) -> list[bytes]:
+        """Ids of runs of only letters or only marks, encoded as one text.
+
+        Every run closes at least one token with the end-of-word suffix. So when
+        there are as many closing tokens as runs, each of them ends its run;
+        otherwise the runs are encoded one by one.
+        """
+        text = b" ".join(runs).decode()
+        found = self._for_runs.encode_batch_fast([text], add_special_tokens=False)[0]
+        ids = np.array(found.ids, dtype="<u4")
+        ends = 4 * (np.flatnonzero(self._closes[ids]) + 1)
+        if len(ends) != len(runs):
+            return self._each(runs)
+        data, ends = ids.tobytes(), ends.tolist()
+        return [data[a:b] for a, b in zip([0, *ends], ends)]
+
+    def _learn(self, words: set[bytes]) -> None:
+        known, runs, marked, others = self._ids, set(), [], []
+        for word in words:
+            letters = word.rstrip(MARKS)
+            if not letters.decode().isalpha():
+                others.append(word)
+                continue
+            runs.add(letters)
+            if len(letters) < len(word):
+                marks = word[len(letters) :]
+                runs.add(marks)
+                marked.append((word, letters, marks))
+        for new, encode in ((list(runs.difference(known)), self._runs), (others, self._each)):
+            if new:
+                known.update(zip(new, encode(new)))
+        known.update((word, known[letters] + known[marks]) for word, letters, marks in marked)
+
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers."""
+        if any(token in text for token in self._special):
+            found = self._tokenizer.encode(text, add_special_tokens=False)
+            return np.array(found.ids, dtype="<u4").tobytes()
+        # The tokenizer lower-cases each character alone, so a final sigma gets no form of its own.
+        text = unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower()
         words = text.encode("utf-8", "replace").split()
-        known = self._ids
-        new = list(set(words).difference(known))
+        new = set(words).difference(self._ids)
         if new:
-            if len(known) + len(new) > KEPT_WORDS:
-                known.clear()
-                new = list(set(words))
-            found = self._tokenizer.encode_batch_fast(
-                [w.decode() for w in new], add_special_tokens=False
-            )
-            known.update(
-                (w, np.array(f.ids, dtype="<u4").tobytes()) for w, f in zip(new, found)
-            )
-        return b"".join(map(known.__getitem__, words))
+            if len(self._ids) + len(new) > KEPT_WORDS:
+                self._ids.clear()
+                new = set(words)
+            self._learn(new)
+        return b"".join(map(self._ids.__getitem__, words))
+
+
+@cache
+def word_encoder(tokenizer_file: str) -> WordEncoder:
+    """The encoder of a file, shared by the tasks that one worker process runs."""
+    return WordEncoder(tokenizer_file)
 
 
 def token_pieces(
@@ -84,7 +151,7 @@ def token_pieces(
     step = 4 * max_tokens
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_file)
+        encoder = word_encoder(tokenizer_file)
         for batch in batches:
             row, piece, ids = [], [], []
             for at, text in enumerate(batch.column(1)):
