@@ -54,6 +54,8 @@ class WordEncoder:
                 pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False),
             ]
         )
+        # Lower-casing must not turn ordinary text into a special token.
+        self._for_words.encode_special_tokens = self._for_runs.encode_special_tokens = True
         vocabulary = self._tokenizer.get_vocab()
         suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
         self._closes = np.zeros(max(vocabulary.values()) + 1, dtype=bool)

@@ -14,6 +14,7 @@ TEXTS = [
     " \n\t",
     "Plain words, and CAPITALS.\n\nIt's 100% naïve — “quoted” text\x0b\x1c!",
     "é <|endoftext|> ΣΑΣ İstanbul \U0001f600\U0001f600",
+    "ΣΑΣ. İstanbul, J\u030ca E\u0301! <|ENDOFTEXT|> don't it's' ab12. 12ab, x</w>. \u4e2d\u6587\u3002 ª. I'll.",
     "tail " * 9000,
     "y" * 30000,
 ]
