@@ -108,7 +108,7 @@ def align_sources(sources: DailySources, keys: Sequence[str] = ()) -> tuple[Data
         others = [sources.page_views, sources.revisions, sources.headlines, sources.hotspots]
     elif not sources.page_views.isEmpty():
         base, target = sources.page_views, VIEWS_TARGET
-        others = [sources.revisions, sources.headlines, sources.hotspots]
+        others = [sources.news, sources.revisions, sources.headlines, sources.hotspots]
     else:
         raise ValueError("no base data: both the news timeline and the page views are empty")
     df = base

@@ -105,7 +105,7 @@ def article_next_day_forest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _forest_path(spark: SparkSession, base_dir: str):
-    model = model_jobs.saved_or_trained(spark, base_dir)
+    model = model_jobs.saved_model(spark, base_dir)
     if model is None or model.kind != "forest":
         return None, model
     root = f"{model_jobs.model_path(spark, base_dir)}/model"
@@ -113,7 +113,7 @@ def _forest_path(spark: SparkSession, base_dir: str):
 
 
 def latest_attributions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Tree SHAP attributions of the saved forest for the latest day."""
+    """Tree SHAP attributions of the saved forest for the latest day; no rows without a forest."""
     inp = Inputs(spark, base_dir)
     path, model = _forest_path(spark, base_dir)
     empty = "feature string, value double, shap_value double, abs_shap double"

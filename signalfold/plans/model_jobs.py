@@ -176,14 +176,9 @@ def train_and_save(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{path}/metrics")
 
 
-def saved_or_trained(spark: SparkSession, base_dir: str) -> SavedClassifier | None:
-    """The saved classifier of this landing folder, training one if none exists."""
-    path = model_path(spark, base_dir)
-    model = load_classifier(spark, path)
-    if model is None:
-        train_and_save(spark, base_dir)
-        model = load_classifier(spark, path)
-    return model
+def saved_model(spark: SparkSession, base_dir: str) -> SavedClassifier | None:
+    """The saved classifier of this landing folder, or None before any training."""
+    return load_classifier(spark, model_path(spark, base_dir))
 
 
 # --- query entry points -------------------------------------------------------------
@@ -247,9 +242,12 @@ def model_metrics_long(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def current_probability(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Probability that the day after the latest one is a top-quartile day."""
+    """Probability that the day after the latest one is a top-quartile day.
+
+    It is 0 when no model is saved or the saved one gives no probability.
+    """
     inp = Inputs(spark, base_dir)
-    model = saved_or_trained(spark, base_dir)
+    model = saved_model(spark, base_dir)
     last = inp.feature_table.orderBy(F.col("date").desc()).limit(1)
     if model is None or not model.has_probability:
         return last.select(
@@ -268,9 +266,9 @@ def current_probability(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def score_with_saved_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Scores of every feature-table day with the reloaded classifier."""
+    """Scores of every feature-table day with the saved classifier; no rows without one."""
     inp = Inputs(spark, base_dir)
-    model = saved_or_trained(spark, base_dir)
+    model = saved_model(spark, base_dir)
     if model is None:
         return spark.createDataFrame([], "date date, probability double, prediction int")
     return model.score(inp.feature_table).select(
@@ -282,7 +280,7 @@ def score_with_saved_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def feature_importances(spark: SparkSession, base_dir: str) -> DataFrame:
     """Impurity importance of each feature in the saved model (0 for non-trees)."""
-    model = saved_or_trained(spark, base_dir)
+    model = saved_model(spark, base_dir)
     feats = list(CLASSIFIER_FEATURES) if model is None else model.features
     if model is not None and model.kind == "forest":
         values = [float(v) for v in model.model.feature_importances()]

@@ -1,7 +1,8 @@
 """Refresh entry point: every landing step, the feature build and training.
 
 Steps run in order, each isolated: a failing step is reported with its
-reason and the others still run.  Row counts are those of the written
+reason and the others still run.  A collect step whose optional table has not
+landed is skipped.  Row counts are those of the written
 outputs.  The status table is written next to the outputs.
 """
 
@@ -17,6 +18,7 @@ from pyspark.sql import types as T
 
 from signalfold import session
 from signalfold.plans import feature_jobs, landing, model_jobs
+from signalfold.sources.tables import is_missing
 
 STATUS_SCHEMA = T.StructType(
     [
@@ -51,11 +53,15 @@ def refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     results = []
     for name, run in steps:
         started = _now()
+        source = name.removeprefix("collect_")
         try:
+            if is_missing(spark, base_dir, source):
+                results.append((name, "skipped", None, f"no {source} table", started, _now()))
+                continue
             rows, status, message = int(run()), "ok", None
         except Exception as exc:  # isolate the step and report why it failed
             rows, status = None, "error"
-            message = f"{type(exc).__name__}: {exc}"[:2000]
+            message = f"{type(exc).__name__}: {exc}"
             traceback.print_exc()
         results.append((name, status, rows, message, started, _now()))
     first = last = None

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -127,7 +128,9 @@ def load_classifier(spark: SparkSession, path: str) -> SavedClassifier | None:
     """Read a saved classifier; ``None`` when nothing is saved at ``path``."""
     try:
         meta = spark.read.schema(METADATA_SCHEMA).json(f"{path}/metadata").first()
-    except Exception:  # no saved model at this location
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
         return None
     if meta is None:
         return None

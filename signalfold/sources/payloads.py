@@ -203,8 +203,8 @@ def decode_rss(documents: DataFrame, doc_col: str = "document", source_col: str
 def conform_hotspots(df: DataFrame, name: str) -> DataFrame:
     """Accept hotspot files whose columns vary.
 
-    The day comes from ``date``, else ``acq_date`` (neither: an error naming
-    the file); brightness from ``bright_ti4`` when present, else
+    The day comes from ``date``, else ``acq_date``. Without either, or without
+    coordinates, the error names the file. Brightness from ``bright_ti4`` when present, else
     ``brightness``.  Returns ``(date, brightness, latitude, longitude)``
     plus the detection key columns that exist.
     """
@@ -215,6 +215,9 @@ def conform_hotspots(df: DataFrame, name: str) -> DataFrame:
         day = F.col("acq_date")
     else:
         raise ValueError(f"{name}: no date or acq_date column")
+    lacking = sorted({"latitude", "longitude"} - cols)
+    if lacking:
+        raise ValueError(f"{name}: no {' or '.join(lacking)} column")
     if "bright_ti4" in cols:
         bright = F.col("bright_ti4")
     elif "brightness" in cols:

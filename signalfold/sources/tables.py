@@ -143,12 +143,21 @@ RAW_TABLES = (
 )
 
 
+#: Tables that a landing folder may lack; jobs then read them as empty.
+OPTIONAL_TABLES = ("news_timeline", "hotspots")
+
+
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
-    return spark.createDataFrame([], SCHEMAS[name])
+    """A typed table without rows.
+
+    It is not a literal relation: the optimizer would fold that into constants,
+    which ``lag`` cannot take.
+    """
+    return spark.createDataFrame(spark.sparkContext.emptyRDD(), SCHEMAS[name])
 
 
 def read_table(
@@ -168,6 +177,19 @@ def read_table(
         return empty_table(spark, name)
 
 
+def is_missing(spark: SparkSession, base_dir: str, name: str) -> bool:
+    """Whether the landing folder lacks an optional table."""
+    if name not in OPTIONAL_TABLES:
+        return False
+    try:
+        read_table(spark, base_dir, name)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            return True
+        raise
+    return False
+
+
 def read_csv_table(
     spark: SparkSession, path: str, schema: T.StructType, multiline: bool = False
 ) -> DataFrame:
@@ -194,5 +216,7 @@ class Tables:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.base_dir, name)
+            self._cache[name] = read_table(
+                self.spark, self.base_dir, name, required=name not in OPTIONAL_TABLES
+            )
         return self._cache[name]

@@ -1,10 +1,11 @@
-"""Jobs see changed inputs, and feed titles keep their spaces."""
+"""Jobs see changed and missing inputs, and feed titles keep their spaces."""
 
 import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
-from signalfold.plans import feature_jobs
+from signalfold.plans import feature_jobs, intel_jobs, model_jobs, refresh
 from signalfold.sources import payloads
 
 
@@ -25,3 +26,25 @@ def test_feed_titles_keep_surrounding_spaces(spark):
     document = "<rss><channel><item><title>  Two spaces </title><link>https://a.test/1</link></item></channel></rss>"
     docs = spark.createDataFrame([(document, "feed")], "document string, source string")
     assert [r["title"] for r in payloads.decode_rss(docs).collect()] == ["  Two spaces "]
+
+
+def test_jobs_run_without_optional_tables_or_a_saved_model(spark, data_root, tmp_path, monkeypatch):
+    base = tmp_path / "landing"
+    left_out = shutil.ignore_patterns("news_timeline*", "hotspots*")
+    shutil.copytree(f"{data_root}/sf0.001", base, copy_function=shutil.copyfile, ignore=left_out)
+    latest = model_jobs.current_probability(spark, str(base)).first()
+    assert (latest["model"], latest["probability"], latest["confidence"]) == (None, 0.0, 0.0)
+    assert model_jobs.score_with_saved_model(spark, str(base)).count() == 0
+    assert intel_jobs.latest_attributions(spark, str(base)).count() == 0
+    monkeypatch.setattr(refresh, "_training_rows", lambda *_: 0)
+    steps = {r["step"]: r for r in refresh.refresh(spark, str(base)).collect()}
+    skipped = {name for name, r in steps.items() if r["status"] == "skipped"}
+    assert skipped == {"collect_news_timeline", "collect_hotspots"}
+    assert {r["status"] for name, r in steps.items() if name not in skipped} == {"ok"}
+    assert steps["build_feature_table"]["rows"] > 0
+
+
+def test_hotspot_file_without_coordinates_is_named(spark):
+    detections = spark.createDataFrame([("2025-01-01", 30.0)], "acq_date string, longitude double")
+    with pytest.raises(ValueError, match="chunk-7: no latitude column"):
+        payloads.conform_hotspots(detections, "chunk-7")

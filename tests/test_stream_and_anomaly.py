@@ -40,9 +40,12 @@ def test_stream_equals_batch_and_restart_changes_nothing(spark, sf001):
     q2 = stream.start_headline_stream(spark, src, paths, terms, feeds, max_files_per_trigger=1)
     q2.awaitTermination()
     assert stream.stored_history(spark, paths).count() == n
-    # replaying a batch id rewrites its own partition with the same rows
+    # replaying a batch id rewrites its own partition with the same rows, and later counts stay
     stream.merge_batch(spark.read.parquet(os.path.join(src, "part-0.parquet")), 0, paths, terms, feeds)
     assert stream.stored_history(spark, paths).count() == n
+    replayed = stream.stored_counts(spark, paths).select(*want_counts.columns)
+    assert replayed.exceptAll(want_counts).count() == 0
+    assert want_counts.exceptAll(replayed).count() == 0
 
 
 def test_isolation_forest_ranks_planted_outliers_first(spark):
