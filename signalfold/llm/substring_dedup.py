@@ -1,10 +1,13 @@
 """Substring dedup: passages that already stand in an earlier document are cut out.
 
-Texts are cut at line ends and, within a line, after punctuation, since shared
-passages often start in the middle of a line. Each unit is normalised and hashed,
-the digests are grouped over the whole corpus, and every unit but the earliest
-with its digest counts as repeated. Runs of repeated units with enough words are
-removed; their places in the original text are kept.
+A passage is repeated where every window of ``min_words`` words in it also stands
+earlier in the corpus, whatever its punctuation and line ends. Windows start at
+every word, so passages are found up to their first and last shared word.
+
+Hashing every window of a corpus would take more room than the texts, so each
+window first names an anchor: the shorter run of words in it with the smallest
+hash. Neighbouring windows mostly share their anchor, and equal windows have equal
+anchors, so only windows whose anchor occurs more than once are hashed and compared.
 """
 
 from __future__ import annotations
@@ -12,86 +15,136 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from signalfold.llm.common import table
+from signalfold.llm.run_hash import RunHasher, mixed
 from signalfold.session import stored
 
-UNIT = re.compile(r"[^\n]+?(?:[.!?,;:]+(?=\s)|(?=\n)|\Z)")
-UNITS = "doc long, place int, first long, last long, n_words int, digest long"
+WIDE_BLANK = re.compile(r"[^\S\x20\x09-\x0D]")
+ANCHORS = "doc long, place int, digest long"
+WINDOWS = "doc long, place int, first int, last int, digest long"
 
 
-def _units(text: str, min_words: int) -> Iterator[tuple[int, int, int, int, int]]:
-    """Number, start, end, words and digest of each unit with ``min_words`` words or more."""
-    place = 0
-    for unit in UNIT.finditer(text):
-        words = unit.group().lower().split()
-        if len(words) >= min_words:
-            at = unit.start() + len(unit.group()) - len(unit.group().lstrip())
-            digest = xxhash.xxh64_intdigest(" ".join(words).encode("utf-8", "replace"))
-            yield place, at, unit.end(), len(words), digest - (1 << 63)
-            place += 1
+def _folded(text: str) -> str:
+    """The text in lower case with ASCII blanks only, one character for each of its own."""
+    return WIDE_BLANK.sub(" ", text).replace("İ", "i").lower()
 
 
-def text_units(docs: DataFrame, id_col: str, text_col: str, min_words: int) -> DataFrame:
-    """One row per unit: document, number, character span, words, digest."""
+def _anchors(hasher: RunHasher, text: str, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The anchor of each window of ``size`` words, and the hash of each run of an anchor's length."""
+    hasher.read([text.encode("utf-8", "replace")])
+    if hasher.n_words < size:
+        return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
+    short = (size + 1) // 2
+    at = np.arange(hasher.n_words - short + 1)
+    digests = mixed(hasher.runs(at, at + short), short)
+    inside = np.lib.stride_tricks.sliding_window_view(digests, size - short + 1)
+    return inside.argmin(axis=1) + np.arange(len(inside)), digests
 
-    names = ["doc", "place", "first", "last", "n_words", "digest"]
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _word_bounds(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of a folded text starts and ends, in characters."""
+    letters = np.frombuffer(f" {text} ".encode("utf-32-le", "replace"), dtype="<u4")
+    blank = (letters == 32) | ((letters >= 9) & (letters <= 13))
+    turns = np.flatnonzero(blank[1:] != blank[:-1])
+    return turns[::2], turns[1::2]
+
+
+def _frames(parts: Iterator[list[np.ndarray | int]], names: list[str], rows: int = 200_000) -> Iterator[pd.DataFrame]:
+    """Frames of about ``rows`` rows from the columns of one text after another."""
+    held, size = [], 0
+    for part in parts:
+        held.append(np.stack(np.broadcast_arrays(*part)))
+        size += held[-1].shape[1]
+        if size >= rows:
+            yield pd.DataFrame(dict(zip(names, np.concatenate(held, axis=1))))
+            held, size = [], 0
+    if held:
+        yield pd.DataFrame(dict(zip(names, np.concatenate(held, axis=1))))
+
+
+def text_anchors(texts: DataFrame, size: int) -> DataFrame:
+    """Document, word number and digest of each anchor."""
+
+    def found(batches: Iterator[pd.DataFrame]) -> Iterator[list[np.ndarray | int]]:
+        hasher = RunHasher()
         for batch in batches:
-            rows = []
             for doc, text in zip(batch["doc"], batch["text"]):
-                rows += [(doc, *unit) for unit in _units(text, min_words)]
-                if len(rows) > 100_000:
-                    yield pd.DataFrame(rows, columns=names)
-                    rows = []
-            yield pd.DataFrame(rows, columns=names)
+                anchors, digests = _anchors(hasher, _folded(text), size)
+                places = np.unique(anchors)
+                yield [doc, places, digests[places]]
+
+    return texts.mapInPandas(lambda batches: _frames(found(batches), ["doc", "place", "digest"]), ANCHORS)
 
-    texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
-    return texts.filter("doc is not null and text is not null").mapInPandas(cut, UNITS)
+
+def anchored_windows(texts: DataFrame, size: int) -> DataFrame:
+    """First word, character span and digest of each window whose anchor is listed in ``places``."""
+
+    def found(batches: Iterator[pd.DataFrame]) -> Iterator[list[np.ndarray | int]]:
+        hasher = RunHasher()
+        for batch in batches:
+            for doc, text, places in zip(batch["doc"], batch["text"], batch["places"]):
+                text = _folded(text)
+                anchors, _ = _anchors(hasher, text, size)
+                at = np.flatnonzero(np.isin(anchors, places))
+                starts, ends = _word_bounds(text)
+                yield [doc, at, starts[at], ends[at + size - 1], mixed(hasher.runs(at, at + size), size)]
+
+    names = ["doc", "place", "first", "last", "digest"]
+    return texts.mapInPandas(lambda batches: _frames(found(batches), names), WINDOWS)
 
 
 def repeated_passages(
-    docs: DataFrame,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    min_words: int = 20,
-    min_unit_words: int = 4,
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 20
 ) -> DataFrame:
     """Passages to remove: ``id_col``, ``start``, ``end``, ``n_words``, ``first_doc_id``.
 
     The earliest occurrence by document id, then place, stays; all later ones are
-    listed with their character offsets in the original text. Neighbouring repeated
-    units form one passage, with the sentences too short to hash between them. Passages under ``min_words`` words stay. A passage repeated in
-    its own document counts too. Null ids and null or empty texts give no rows.
-    Rows that share an id are read as texts of one document.
+    listed with their character offsets in the original text. Case and the kind and
+    number of blanks make no difference. Repeated windows that overlap or adjoin form
+    one passage, and ``first_doc_id`` is the earliest document that any of them stands
+    in. Passages under ``min_words`` words stay. A passage repeated in its own document
+    counts too; words that repeat without a break stay once. Null ids and null or empty
+    texts give no rows. Rows that share an id are read as texts of one document.
     """
-    units = stored(text_units(docs, id_col, text_col, min_unit_words), "passage-units")
+    texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text")).filter(
+        "doc is not null and text is not null"
+    )
+    anchors = stored(text_anchors(texts, min_words), "passage-anchors")
+    shared = anchors.groupBy("digest").agg(F.count("*").alias("n")).filter("n > 1").select("digest")
+    maybe = (
+        anchors.join(shared, "digest").groupBy(F.col("doc").alias("of")).agg(F.collect_set("place").alias("places"))
+    )
+    windows = stored(
+        anchored_windows(
+            texts.join(maybe, F.col("doc") == F.col("of")).select("doc", "text", "places"), min_words
+        ),
+        "passage-windows",
+    )
     earliest = (
-        units.groupBy("digest")
-        .agg(F.min(F.struct("doc", "first")).alias("kept"), F.count("*").alias("copies"))
+        windows.groupBy("digest")
+        .agg(F.min(F.struct("doc", "place")).alias("kept"), F.count("*").alias("copies"))
         .filter("copies > 1")
         .select("digest", "kept")
     )
-    later = units.join(earliest, "digest").filter(F.struct("doc", "first") > F.col("kept"))
+    later = windows.join(earliest, "digest").filter(F.struct("doc", "place") > F.col("kept"))
 
-    in_doc = Window.partitionBy("doc").orderBy("first")
-    apart = F.coalesce(F.col("place") - F.lag("place").over(in_doc), F.lit(2)) != 1
+    in_doc = Window.partitionBy("doc").orderBy("place")
+    apart = F.coalesce(F.col("place") - F.lag("place").over(in_doc) > min_words, F.lit(True))
     return (
-        later.select("*", F.when(apart, 1).otherwise(0).alias("opens"))
+        later.select("doc", "place", "first", "last", F.col("kept.doc").alias("kept_doc"), apart.cast("int").alias("opens"))
         .withColumn("passage", F.sum("opens").over(in_doc.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy(F.col("doc").alias(id_col), "passage")
         .agg(
-            F.min("first").alias("start"),
-            F.max("last").alias("end"),
-            F.sum("n_words").alias("n_words"),
-            F.min("kept.doc").alias("first_doc_id"),
+            F.min("first").cast("long").alias("start"),
+            F.max("last").cast("long").alias("end"),
+            (F.max("place") - F.min("place") + min_words).cast("long").alias("n_words"),
+            F.min("kept_doc").alias("first_doc_id"),
         )
-        .filter(F.col("n_words") >= min_words)
         .drop("passage")
     )
 

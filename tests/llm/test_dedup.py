@@ -57,6 +57,15 @@ def test_later_copies_of_a_passage_are_found_with_their_offsets(spark):
     assert substring_dedup.repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_copies_of_short_clauses_are_found_whole(spark):
+    # Made-up shouted text, in which no clause has more than two words.
+    rng = random.Random(5)
+    shouted = " ".join(f"{sentence(rng, 1 + i % 2).upper()}!!" for i in range(40))
+    docs = spark.createDataFrame([(1, shouted), (2, shouted), (3, sentence(rng, 50))], "doc_id long, text string")
+    found = [tuple(r) for r in substring_dedup.repeated_passages(docs).collect()]
+    assert found == [(2, 0, len(shouted), 60, 1)]
+
+
 def one_word_apart(a, b):
     if len(a) == len(b):
         return sum(x != y for x, y in zip(a, b)) == 1
