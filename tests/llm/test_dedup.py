@@ -66,6 +66,22 @@ def test_copies_of_short_clauses_are_found_whole(spark):
     assert found == [(2, 0, len(shouted), 60, 1)]
 
 
+def test_passages_inside_running_text_are_found_to_their_ends(spark):
+    rng = random.Random(6)
+    passages = [sentence(rng, n) for n in (19, 20, 33, 64)]
+    texts, expected = [], set()
+    for doc in range(12):
+        passage = passages[doc % 4]
+        before, after = f"\u0130\u00e9{sentence(rng, 30)}\u00a0", f"\n{sentence(rng, 30)}"
+        texts.append((doc, before + passage.replace(" ", "  ").title() + after))
+        if doc > 4:
+            start = len(before)
+            expected.add((doc, start, len(texts[-1][1]) - len(after), len(passage.split()), doc % 4))
+    expected = {row for row in expected if row[3] >= 20}
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    assert {tuple(r) for r in substring_dedup.repeated_passages(docs).collect()} == expected
+
+
 def one_word_apart(a, b):
     if len(a) == len(b):
         return sum(x != y for x, y in zip(a, b)) == 1
