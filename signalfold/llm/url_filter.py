@@ -1,8 +1,8 @@
 """URL filters: explicit host and path rules, then a tree of path templates.
 
-Within a host, path segments are walked from the left. A segment that is rare
-below its parent, or whose labelled pages are as good as its siblings', becomes
-a wildcard, so similar branches merge into one template. A template is rejected
+Within a host, path segments are walked from the left. A segment with few labelled
+pages, or whose labelled pages are as good as its siblings', becomes a wildcard, so
+similar branches merge into one template. A template is rejected
 when the smoothed share of good pages among its labelled ones is too low.
 """
 
@@ -56,16 +56,15 @@ def _segments(path: Column, depth: int) -> Column:
 def path_templates(
     pages: DataFrame,
     depth: int = 3,
-    min_pages: int = 20,
-    min_share: float = 0.01,
+    min_labelled: int = 5,
     min_deviation: float = 2.0,
 ) -> DataFrame:
     """Each distinct ``(host, segments)`` with its template and the template's counts.
 
     ``pages`` has ``host``, ``segments`` and ``good`` (true, false, or null where
-    unlabelled). A segment stays literal only when it covers ``min_pages`` pages
-    and ``min_share`` of its parent's, and its share of good pages differs from
-    its parent's by ``min_deviation`` standard errors or more.
+    unlabelled). A segment stays literal only when it has ``min_labelled`` labelled
+    pages, however large its host is, and its share of good pages differs from its
+    parent's by ``min_deviation`` standard errors or more.
     """
     counts = [
         F.sum("pages").alias("pages"),
@@ -86,17 +85,16 @@ def path_templates(
         parents = children.groupBy("host", "template").agg(*counts).select(
             "host",
             "template",
-            F.col("pages").alias("all_pages"),
             (F.col("good") / F.greatest("labelled", F.lit(1))).alias("rate"),
         )
         spread = F.sqrt(F.col("rate") * (1 - F.col("rate")) / F.greatest("labelled", F.lit(1)))
         deviates = (
             F.abs(F.col("good") / F.greatest("labelled", F.lit(1)) - F.col("rate"))
             >= min_deviation * spread
-        ) & (F.col("labelled") > 0) & (spread > 0)
+        ) & (F.col("labelled") >= min_labelled) & (spread > 0)
         literal = (
             children.join(parents, ["host", "template"])
-            .filter((F.col("pages") >= min_pages) & (F.col("pages") >= min_share * F.col("all_pages")) & deviates)
+            .filter(deviates)
             .select("host", "template", "segment", F.lit(True).alias("literal"))
         )
         part = F.when(F.col("segment").isNull(), F.array().cast("array<string>")).otherwise(

@@ -88,6 +88,14 @@ def test_templates_split_where_labels_differ(spark):
     }
 
 
+def test_a_bad_branch_of_a_large_host_is_blocked(spark):
+    urls = [(f"http://h.test/news/{i}", True) for i in range(6000)] + [(f"http://h.test/ads/{i}", False) for i in range(50)]
+    labelled = spark.createDataFrame(urls, "url string, good boolean")
+    pages = labelled.select("url").withColumn("page_id", labelled["url"])
+    found = url_filter.judge_urls(pages, labelled, ()).filter("verdict = 'block'").collect()
+    assert {r["page_id"] for r in found} == {url for url, good in urls if not good}
+
+
 def test_machine_interactions_equal_the_sum_over_pairs():
     rng = np.random.default_rng(1)
     model = quality_model.Model(0.3, rng.normal(size=9), rng.normal(size=(9, 4)))
