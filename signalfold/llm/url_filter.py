@@ -17,6 +17,8 @@ from signalfold.llm.common import table
 from signalfold.session import stored
 
 WILDCARD = "*"
+#: Up to here, paths with different numbers of segments have templates of their own.
+SHAPE = 3
 
 
 def host_of(url: Column) -> Column:
@@ -47,15 +49,31 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
     return best
 
 
-def _segments(path: Column, depth: int) -> Column:
-    """The first segments of a path with each run of digits written as ``#``."""
+def _segments(path: Column) -> Column:
+    """The segments of a path with each run of digits written as ``#``."""
     filled = F.filter(F.split(path, "/"), lambda x: x != "")
-    return F.transform(F.slice(filled, 1, depth), lambda x: F.regexp_replace(x, "[0-9]+", "#"))
+    return F.transform(filled, lambda x: F.regexp_replace(x, "[0-9]+", "#"))
+
+
+def _levels(paths: DataFrame, min_labelled: int) -> int:
+    """How many levels have ``min_labelled`` labelled pages; no segment below can stay literal."""
+    sizes = paths.filter("labelled > 0").groupBy(F.size("segments").alias("size")).agg(F.sum("labelled").alias("n"))
+    labelled = 0
+    for size, n in sorted(sizes.collect(), reverse=True):
+        labelled += n
+        if labelled >= min_labelled:
+            return size
+    return 0
+
+
+def _without_open_end(template: Column) -> Column:
+    """The template without the wildcards that end it, but for those of the first ``SHAPE`` segments."""
+    literal = F.transform(template, lambda x, at: F.when(x != WILDCARD, at + 1).otherwise(0))
+    return F.slice(template, 1, F.greatest(F.array_max(literal), F.lit(SHAPE)))
 
 
 def path_templates(
     pages: DataFrame,
-    depth: int = 3,
     min_labelled: int = 5,
     min_deviation: float = 2.0,
 ) -> DataFrame:
@@ -64,7 +82,8 @@ def path_templates(
     ``pages`` has ``host``, ``segments`` and ``good`` (true, false, or null where
     unlabelled). A segment stays literal only when it has ``min_labelled`` labelled
     pages, however large its host is, and its share of good pages differs from its
-    parent's by ``min_deviation`` standard errors or more.
+    parent's by ``min_deviation`` standard errors or more. Paths are followed as far
+    down as labels can tell branches apart.
     """
     counts = [
         F.sum("pages").alias("pages"),
@@ -79,7 +98,7 @@ def path_templates(
         ).withColumn("template", F.array().cast("array<string>")),
         "url-paths",
     )
-    for level in range(depth):
+    for level in range(max(SHAPE, _levels(paths, min_labelled))):
         here = paths.withColumn("segment", F.get("segments", F.lit(level)))
         children = here.filter("segment is not null").groupBy("host", "template", "segment").agg(*counts)
         parents = children.groupBy("host", "template").agg(*counts).select(
@@ -106,6 +125,7 @@ def path_templates(
             ),
             "url-paths",
         )
+    paths = paths.withColumn("template", _without_open_end(F.col("template")))
     totals = paths.groupBy("host", "template").agg(*counts)
     return paths.select("host", "segments", "template").join(totals, ["host", "template"])
 
@@ -116,7 +136,6 @@ def judge_urls(
     rules: Sequence[tuple[str, str]],
     key: str = "page_id",
     url_col: str = "url",
-    depth: int = 3,
     min_purity: float = 0.5,
     prior_pages: float = 10.0,
 ) -> DataFrame:
@@ -130,13 +149,13 @@ def judge_urls(
     """
     parts = lambda df, url: df.withColumns({"host": host_of(url), "path": path_of(url)})
     judged = parts(pages.select(F.col(key), F.col(url_col).alias("url")), F.col("url")).withColumn(
-        "segments", _segments(F.col("path"), depth)
+        "segments", _segments(F.col("path"))
     )
     known = parts(labelled.select("url", F.col("good").cast("boolean").alias("good")), F.col("url"))
     seen = judged.select("host", "segments", F.lit(None).cast("boolean").alias("good")).unionAll(
-        known.select("host", _segments(F.col("path"), depth), "good")
+        known.select("host", _segments(F.col("path")), "good")
     )
-    templates = stored(path_templates(seen, depth), "url-templates")
+    templates = stored(path_templates(seen), "url-templates")
     shares = known.agg(F.avg(F.col("good").cast("double"))).first()[0]
     prior = 1.0 if shares is None else shares
     purity = (F.col("good") + prior_pages * prior) / (F.col("labelled") + prior_pages)

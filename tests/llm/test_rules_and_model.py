@@ -96,6 +96,16 @@ def test_a_bad_branch_of_a_large_host_is_blocked(spark):
     assert {r["page_id"] for r in found} == {url for url, good in urls if not good}
 
 
+def test_branches_that_differ_far_down_are_told_apart(spark):
+    urls = [(f"http://h.test/a/b/c/d{i % 7}/{part}/{i}", part == "news") for i in range(200) for part in ("news", "ads")]
+    labelled = spark.createDataFrame(urls, "url string, good boolean")
+    urls.append(("http://h.test/a/b/c" + "/x" * 300, True))
+    pages = spark.createDataFrame([(url, url) for url, _ in urls], "page_id string, url string")
+    found = url_filter.judge_urls(pages, labelled, ()).collect()
+    assert {(r["page_id"], r["verdict"]) for r in found} == {(url, "allow" if good else "block") for url, good in urls}
+    assert {r["template"] for r in found} == {"h.test/*/*/*", "h.test/*/*/*/*/news", "h.test/*/*/*/*/ads"}
+
+
 def test_machine_interactions_equal_the_sum_over_pairs():
     rng = np.random.default_rng(1)
     model = quality_model.Model(0.3, rng.normal(size=9), rng.normal(size=(9, 4)))
