@@ -204,11 +204,11 @@ def score(
 
 def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality score of every document; a fifth of the labels is held out of the fit."""
-    docs = table(spark, base_dir, "documents").select("doc_id", "text")
+    docs = table(spark, base_dir, "documents").select("doc_id", "text", "n_chars")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     labels = table(spark, base_dir, "labels").filter(~held_out)
-    model = fit(docs, labels.select("doc_id", (F.col("quality") == 1).alias("good")))
-    return score(docs, model).select(
+    model = fit(docs, labels.select("doc_id", (F.col("quality") == 1).alias("good")), meta_cols=("n_chars",))
+    return score(docs, model, meta_cols=("n_chars",)).select(
         "doc_id",
         held_out.alias("held_out"),
         "score",

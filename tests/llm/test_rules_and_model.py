@@ -131,6 +131,16 @@ def test_quality_model_on_held_out_rows(spark):
     assert scores[900] == scores[901] and 0 <= scores[900] <= 1
 
 
+def test_document_scores_use_the_number_of_characters(spark, tmp_path):
+    # Made-up counts that do not fit the texts, so that nothing else tells the documents apart.
+    rows = [(i, PROSE, 4000 if i % 2 else 20, i % 2) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long, quality int")
+    docs.select("doc_id", "text", "n_chars").write.parquet(f"{tmp_path}/documents.parquet")
+    docs.select("doc_id", "quality").write.parquet(f"{tmp_path}/labels.parquet")
+    found = quality_model.document_scores(spark, str(tmp_path)).collect()
+    assert len(found) == 300 and all(r["predicted"] == r["doc_id"] % 2 for r in found)
+
+
 def test_mix_comes_near_its_targets(spark):
     rows = [(i, f"s{i % 3}" if i % 7 else None, "w " * (1 + i * 37 % 50)) for i in range(3000)]
     docs = spark.createDataFrame(rows + [(9000, "s0", None), (9001, "s1", "")], "doc_id long, source string, text string")
