@@ -89,7 +89,9 @@ def test_templates_split_where_labels_differ(spark):
 
 
 def test_a_bad_branch_of_a_large_host_is_blocked(spark):
-    urls = [(f"http://h.test/news/{i}", True) for i in range(6000)] + [(f"http://h.test/ads/{i}", False) for i in range(50)]
+    towns = [f"{a}{b}" for a in "abcdefghijklmno" for b in "abcdefghijklmno"]
+    urls = [(f"http://h.test/{town}/{i}", True) for town in towns for i in range(30)]
+    urls += [(f"http://h.test/ads/{i}", False) for i in range(50)]
     labelled = spark.createDataFrame(urls, "url string, good boolean")
     pages = labelled.select("url").withColumn("page_id", labelled["url"])
     found = url_filter.judge_urls(pages, labelled, ()).filter("verdict = 'block'").collect()
