@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from signalfold import session
 from signalfold.operators import forest
 
 BASELINE = "Dummy majority baseline"
@@ -35,7 +34,6 @@ MODEL_ORDER = (BASELINE, LOGISTIC, RIDGE, KNN, FOREST)
 # Random forest settings of the next-day classifier.
 FOREST_TREES = 300
 FOREST_MIN_LEAF = 5
-FOREST_MAX_DEPTH = 30
 SEED = 42
 KNN_K = 7
 # Rows per side of one nearest-neighbour block (a pandas task's working set).
@@ -343,21 +341,14 @@ def fit_forest(
     min_leaf: int = FOREST_MIN_LEAF,
     seed: int = SEED,
     balanced: bool = True,
-):
-    """Class-balanced random forest on unscaled features (MLlib, fitted in parts)."""
+) -> forest.Forest:
+    """Class-balanced random forest on unscaled features."""
     data = with_weights(train, label) if balanced else train.withColumn("weight", F.lit(1.0))
-    data = session.compact(data)
     return forest.fit_forest(
-        data, features, label, "classifier", trees, min_leaf, "sqrt", seed, weight_col="weight",
-        max_depth=FOREST_MAX_DEPTH,
+        data, features, label, trees, min_leaf, tried=math.isqrt(len(features)), seed=seed, weight_col="weight"
     )
 
 
-def forest_probability(model, df: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Mean class-1 leaf share over the trees, as ``probability``."""
-    return model.probability(df)
-
-
 def probability_predictions(scored: DataFrame, label: str = "label") -> DataFrame:
     return scored.select(
         "date",

@@ -1,12 +1,10 @@
 """Exact per-feature attributions of tree-ensemble predictions (Tree SHAP).
 
 Lundberg, Erion and Lee, "Consistent Individualized Feature Attribution for
-Tree Ensembles" (2018), path-dependent algorithm.  The forest's nodes are
-read from the saved MLlib model (split feature, threshold, children and the
-weighted class counts that give each node's cover and value).  The node
-table is bounded by trees x training rows; it is broadcast and any number of
-rows are explained in Arrow batches, so the result for a row is the same
-however rows are partitioned.
+Tree Ensembles" (2018), path-dependent algorithm.  The forest has a bounded
+number of leaves; it is broadcast and any number of rows are explained in
+Arrow batches, so the result for a row is the same however rows are
+partitioned.
 """
 
 from __future__ import annotations
@@ -16,10 +14,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from signalfold.operators.forest import Forest
+
 
 @dataclass
 class Tree:
@@ -41,55 +41,21 @@ class Tree:
         return float((self.value[leaves] * self.cover[leaves]).sum() / self.cover[leaves].sum())
 
 
-def read_forest_nodes(spark: SparkSession, model_paths: Sequence[str]) -> list[Tree]:
-    """Trees of saved MLlib forest classifiers; a node's value is its class-1 share.
-
-    Several paths are the parts of one forest with equal tree counts, so
-    their trees together form the forest.
-    """
-    trees: list[Tree] = []
-    for path in model_paths:
-        trees.extend(_read_one_forest(spark, path))
-    return trees
-
-
-def _read_one_forest(spark: SparkSession, model_path: str) -> list[Tree]:
-    data = spark.read.parquet(f"{model_path}/data")
-    rows = (
-        data.select(
-            "treeID",
-            F.col("nodeData.id").alias("id"),
-            F.col("nodeData.leftChild").alias("left"),
-            F.col("nodeData.rightChild").alias("right"),
-            F.col("nodeData.split.featureIndex").alias("feature"),
-            F.try_element_at("nodeData.split.leftCategoriesOrThreshold", F.lit(1)).alias("threshold"),
-            F.col("nodeData.impurityStats").alias("stats"),
+def trees_of(forest: Forest) -> list[Tree]:
+    """The single trees of a fitted forest; a node's value is its share of label 1."""
+    nodes, trees = forest.nodes, []
+    for start, end in zip(nodes.roots, [*nodes.roots[1:], len(nodes.feature)]):
+        left = np.where(nodes.left[start:end] >= 0, nodes.left[start:end] - start, -1)
+        trees.append(
+            Tree(
+                left=left,
+                right=np.where(left >= 0, left + 1, -1),
+                feature=np.maximum(nodes.feature[start:end], 0),
+                threshold=nodes.threshold[start:end],
+                value=nodes.value[start:end],
+                cover=nodes.cover[start:end],
+            )
         )
-        .orderBy("treeID", "id")
-        .collect()
-    )
-    by_tree: dict[int, list] = {}
-    for r in rows:
-        by_tree.setdefault(r.treeID, []).append(r)
-    trees = []
-    for t in sorted(by_tree):
-        rs = by_tree[t]
-        n = max(r.id for r in rs) + 1
-        left = np.full(n, -1, dtype=np.int64)
-        right = np.full(n, -1, dtype=np.int64)
-        feature = np.zeros(n, dtype=np.int64)
-        threshold = np.zeros(n)
-        value = np.zeros(n)
-        cover = np.zeros(n)
-        for r in rs:
-            stats = list(r.stats or [])
-            total = float(sum(stats))
-            left[r.id], right[r.id] = r.left, r.right
-            feature[r.id] = r.feature if r.feature is not None else 0
-            threshold[r.id] = r.threshold if r.threshold is not None else 0.0
-            value[r.id] = (stats[1] / total) if total > 0 and len(stats) > 1 else 0.0
-            cover[r.id] = total
-        trees.append(Tree(left, right, feature, threshold, value, cover))
     return trees
 
 

@@ -1,16 +1,18 @@
 """Short-horizon forecasts of the pressure score from its own lags.
 
-One forest regressor is fitted over the training rows of every series.  The
-recursion then keeps one row per series holding its last 15 values: each
-step derives the autoregressive features from that array, scores all series
-in one ``transform``, appends the prediction and checkpoints the state, so
-the lineage never grows with the horizon and parallelism is across series.
+One forest regressor is fitted over the training rows of every series. A forecast
+starts from a state, the last 15 values of a series, and feeds its own predictions
+back day by day. States do not depend on each other, so any number of series, or of
+starting days within them, are forecast in one pass.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,130 +53,165 @@ def split_rows(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def fit_regressor(train: DataFrame, label: str, seed: int = 42):
+def fit_regressor(train: DataFrame, label: str, seed: int = 42) -> forest.Forest:
     """Forest regressor on the autoregressive features (all features per split)."""
-    return forest.fit_forest(
-        session.compact(train), AR_FEATURES, label, "regressor", FOREST_TREES, FOREST_MIN_LEAF,
-        "all", seed,
-    )
-
-
-def _predict(model, df: DataFrame) -> DataFrame:
-    return model.predict(df)
+    return forest.fit_forest(train, AR_FEATURES, label, FOREST_TREES, FOREST_MIN_LEAF, seed=seed)
 
 
-def _features_from_history(arr: Column, target_date: Column, first_date: Column) -> dict:
-    """AR features of the series' last row, with the calendar of ``target_date``.
+def _lag_features(history: np.ndarray, ahead: int) -> list[np.ndarray]:
+    """The lag features of ``AR_FEATURES`` from each series' last 15 values, oldest first.
 
-    ``arr`` holds the last 15 values, oldest first; its last element is the
-    last row's own value, so ``arr[13]`` is the lag-1 value.
+    With ``ahead`` 0 they are those of the last row itself, so its value is not used
+    and ``score_lag1`` is the value before it; with 1, those of the row that follows.
     """
+    def lag(n: int) -> np.ndarray:
+        return history[:, HISTORY - 1 - n + ahead]
 
-    def at(i: int) -> Column:
-        return F.element_at(arr, i + 1)
+    def mean(n: int) -> np.ndarray:
+        return history[:, HISTORY - 1 - n + ahead : HISTORY - 1 + ahead].mean(axis=1)
 
-    def mean(lo: int, hi: int) -> Column:
-        total = F.lit(0.0)
-        for i in range(lo, hi + 1):
-            total = total + at(i)
-        return total / F.lit(float(hi - lo + 1))
-
-    return {
-        "score_lag1": at(13),
-        "score_lag3": at(11),
-        "score_lag7": at(7),
-        "score_lag14": at(0),
-        "score_rolling_7": mean(7, 13),
-        "score_rolling_14": mean(0, 13),
-        "score_delta_1": at(13) - at(12),
-        "score_delta_7": at(13) - at(6),
-        "day_of_week": F.weekday(target_date),
-        "month": F.month(target_date),
-        "days_since_start": F.datediff(target_date, first_date),
-    }
+    return [lag(1), lag(3), lag(7), lag(14), mean(7), mean(14), lag(1) - lag(2), lag(1) - lag(8)]
 
 
-def recursive_forecast(
-    series: DataFrame,
-    keys: Sequence[str] = (),
-    y: str = "media_pressure_score",
-    horizon: int = HORIZON,
-    seed: int = 42,
+def forecast_states(
+    model: forest.Forest, states: DataFrame, horizon: int = HORIZON, aligned: bool = False
 ) -> DataFrame:
-    """Forecast each series ``horizon`` days past its last date, with a band.
+    """Forecast ``horizon`` days from every state; adds ``step``, ``date`` and ``forecast_score``.
 
-    Steps: autoregressive frame per series; one forest on the training rows
-    of all series; per-series holdout MAE and residual deviation (0 without
-    a holdout); then ``horizon`` recursive steps, each predicting day T+h
-    from the previous step's state.  Series with fewer than 15 rows have no
-    autoregressive row and get no forecast.
+    A state has ``last_date``, the series' ``first_date`` and its last 15 values as
+    ``history``. Each step appends its prediction to the history of the next, so a
+    state needs nothing but itself and the model, and all steps run in one task.
+    ``aligned`` takes the forecast day's own lags instead of the latest row's.
     """
-    keys = list(keys)
-    frame = split_rows(autoregressive_frame(series, keys, y), keys)
-    frame = session.cut_lineage(frame)
-    model = fit_regressor(frame.where("is_train"), y, seed)
-    holdout = _predict(model, frame.where(~F.col("is_train")))
-    errors = (
-        holdout.withColumn("resid", F.col("prediction") - F.col(y))
-        .groupBy(*keys)
-        .agg(F.avg(F.abs("resid")).alias("mae"), F.stddev_pop("resid").alias("sigma"))
+    shared = states.sparkSession.sparkContext.broadcast(model.nodes)
+    steps = F.sequence(F.lit(1), F.lit(horizon))
+
+    def calendar(of) -> Column:
+        return F.transform(steps, lambda h: of(F.date_add("last_date", h)).cast("double"))
+
+    @F.pandas_udf("array<double>")
+    def recursed(history: pd.Series, weekday: pd.Series, month: pd.Series, days: pd.Series) -> pd.Series:
+        known = np.stack(history.to_list()).astype(float)
+        dates = [np.stack(part.to_list()) for part in (weekday, month, days)]
+        for step in range(horizon):
+            row = [*_lag_features(known[:, -HISTORY:], int(aligned)), *(part[:, step] for part in dates)]
+            known = np.column_stack([known, shared.value.predict(np.column_stack(row))])
+        return pd.Series(list(known[:, HISTORY:]))
+
+    forecasts = recursed(
+        "history",
+        calendar(F.weekday),
+        calendar(F.month),
+        calendar(lambda day: F.datediff(day, F.col("first_date"))),
     )
+    kept = [c for c in states.columns if c != "history"]
+    return (
+        states.select(*kept, F.posexplode(forecasts).alias("step", "forecast_score"))
+        .withColumn("step", F.col("step") + 1)
+        .withColumn("date", F.expr("date_add(last_date, step)"))
+    )
+
+
+def series_states(series: DataFrame, keys: Sequence[str], y: str) -> DataFrame:
+    """A state of :func:`forecast_states` for every row that ends 15 values of its series."""
     g = Window.partitionBy(*keys)
-    tail = (
-        series.select(*keys, "date", F.col(y).cast("double").alias("y"))
-        .withColumn("first_date", F.min("date").over(g))
-        .withColumn("rn", F.row_number().over(g.orderBy(F.col("date").desc())))
-        .where(F.col("rn") <= HISTORY)
+    recent = F.collect_list(F.col(y).cast("double")).over(g.orderBy("date").rowsBetween(1 - HISTORY, 0))
+    return series.select(
+        *keys,
+        F.col("date").alias("last_date"),
+        F.min("date").over(g).alias("first_date"),
+        F.max("date").over(g).alias("series_end"),
+        recent.alias("history"),
+    ).where(F.size("history") == HISTORY)
+
+
+def holdout_errors(model: forest.Forest, frame: DataFrame, keys: Sequence[str], y: str) -> DataFrame:
+    """Per series: training and holdout rows, and the error and deviation of holdout residuals."""
+    scored = model.predict(frame).withColumn(
+        "residual", F.when(~F.col("is_train"), F.col(y) - F.col("prediction"))
     )
-    state = (
-        tail.groupBy(*keys)
-        .agg(
-            F.max("date").alias("last_date"),
-            F.first("first_date").alias("first_date"),
-            F.array_sort(F.collect_list(F.struct("date", "y"))).alias("h"),
+    zero = F.lit(0.0)
+    return scored.groupBy(*keys).agg(
+        F.count_if("is_train").alias("train_rows"),
+        F.count("residual").alias("holdout_rows"),
+        F.coalesce(F.avg(F.abs("residual")), zero).alias("model_mae"),
+        F.coalesce(F.stddev_pop("residual"), zero).alias("sigma"),
+    )
+
+
+@dataclass
+class Forecaster:
+    """The autoregressive rows of all series and the forest fitted on their training part."""
+
+    series: DataFrame
+    keys: list[str]
+    y: str
+    frame: DataFrame
+    model: forest.Forest
+
+    @staticmethod
+    def fit(series: DataFrame, keys: Sequence[str] = (), y: str = "media_pressure_score", seed: int = 42):
+        frame = session.cut_lineage(split_rows(autoregressive_frame(series, keys, y), keys))
+        return Forecaster(series, list(keys), y, frame, fit_regressor(frame.where("is_train"), y, seed))
+
+    def errors(self) -> DataFrame:
+        return holdout_errors(self.model, self.frame, self.keys, self.y)
+
+    def forecast(self, horizon: int = HORIZON) -> DataFrame:
+        """The days after each series' last one, with a band from its holdout residuals."""
+        last = series_states(self.series, self.keys, self.y).where("last_date = series_end")
+        out, errors = forecast_states(self.model, last, horizon), self.errors()
+        joined = out.join(errors, self.keys) if self.keys else _attach_scalar(out, errors)
+        band = forecast_band(F.col("forecast_score"), F.col("sigma"))
+        return joined.select(
+            *self.keys,
+            "date",
+            "forecast_score",
+            band["lower_bound"].alias("lower_bound"),
+            band["upper_bound"].alias("upper_bound"),
+            "model_mae",
+            band["exceeds_threshold_prob"].alias("exceeds_threshold_prob"),
         )
-        .where(F.size("h") == HISTORY)
-        .select(*keys, "last_date", "first_date", F.col("h.y").alias("arr"))
+
+
+def horizon_errors(forecaster: Forecaster, horizon: int = HORIZON) -> DataFrame:
+    """Forecast error by number of days ahead, from every holdout day of every series.
+
+    ``lags`` is ``stale`` for lags of the latest known row, as :meth:`Forecaster.forecast`
+    takes them, and ``aligned`` for the forecast day's own. ``naive_mae`` is the error of
+    repeating the last known value.
+    """
+    keys, y = forecaster.keys, forecaster.y
+    origins = forecaster.frame.where(~F.col("is_train")).select(*keys, F.col("date").alias("last_date"))
+    states = session.cut_lineage(
+        series_states(forecaster.series, keys, y).join(origins, [*keys, "last_date"], "left_semi")
     )
-    eligible = frame.select(*keys).distinct()
-    state = session.cut_lineage(state.join(eligible, keys, "left_semi") if keys else state)
-    outputs = []
-    for step in range(1, horizon + 1):
-        target = F.date_add(F.col("last_date"), step)
-        feats = state.withColumns(_features_from_history(F.col("arr"), target, F.col("first_date")))
-        pred = _predict(model, feats.withColumn("date", target))
-        pred = session.cut_lineage(
-            pred.select(
-                *keys,
-                "last_date",
-                "first_date",
-                "date",
-                F.col("prediction").alias("forecast_score"),
-                F.slice(F.concat(F.col("arr"), F.array(F.col("prediction"))), 2, HISTORY).alias("arr"),
-            )
+    known = forecaster.series.select(*keys, "date", F.col(y).cast("double").alias("actual"))
+    measured = None
+    for lags in ("stale", "aligned"):
+        made = forecast_states(
+            forecaster.model, states.withColumn("start", F.element_at("history", -1)), horizon, lags == "aligned"
         )
-        outputs.append(pred.select(*keys, "date", "forecast_score"))
-        state = pred.select(*keys, "last_date", "first_date", "arr")
-    out = outputs[0]
-    for o in outputs[1:]:
-        out = out.unionByName(o)
-    joined = out.join(errors, keys, "left") if keys else _attach_scalar(out, errors)
-    mae = F.coalesce(F.col("mae"), F.lit(0.0))
-    sigma = F.coalesce(F.col("sigma"), F.lit(0.0))
-    band = forecast_band(F.col("forecast_score"), sigma)
-    return joined.select(
-        *keys,
-        "date",
-        "forecast_score",
-        band["lower_bound"].alias("lower_bound"),
-        band["upper_bound"].alias("upper_bound"),
-        mae.alias("model_mae"),
-        band["exceeds_threshold_prob"].alias("exceeds_threshold_prob"),
+        compared = made.join(known, [*keys, "date"]).select(
+            F.lit(lags).alias("lags"),
+            "step",
+            F.abs(F.col("forecast_score") - F.col("actual")).alias("error"),
+            F.abs(F.col("start") - F.col("actual")).alias("naive"),
+        )
+        measured = compared if measured is None else measured.unionAll(compared)
+    every = states.sparkSession.range(1, horizon + 1).select(
+        F.explode(F.array(F.lit("stale"), F.lit("aligned"))).alias("lags"), F.col("id").cast("int").alias("horizon")
+    )
+    summed = measured.groupBy("lags", F.col("step").alias("horizon")).agg(
+        F.count("*").alias("forecasts"), F.avg("error").alias("mae"), F.avg("naive").alias("naive_mae")
+    )
+    return every.join(summed, ["lags", "horizon"], "left").select(
+        "lags", "horizon", F.coalesce("forecasts", F.lit(0)).cast("bigint").alias("forecasts"), "mae", "naive_mae"
     )
 
 
 def _attach_scalar(out: DataFrame, errors: DataFrame) -> DataFrame:
     """Attach the one-row error summary of a single series as scalar subqueries."""
     return out.withColumns(
-        {"mae": errors.select("mae").scalar(), "sigma": errors.select("sigma").scalar()}
+        {name: errors.select(name).scalar() for name in ("model_mae", "sigma")}
     )

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from signalfold import session
 from signalfold.operators import alerts, anomaly, classify, explain, features, forecast, profile, regimes
 from signalfold.operators.features import CLASSIFIER_FEATURES
-from signalfold.operators.forest import ForestEnsemble
 from signalfold.plans import model_jobs, topic_jobs
 from signalfold.plans.common import Inputs
 
@@ -42,10 +41,7 @@ def _score_anomalies(inp: Inputs) -> DataFrame:
 def forecast_table(inp: Inputs) -> DataFrame:
     """The ten-day forecast of the pressure score, materialised once."""
     return inp.shared(
-        "forecast",
-        lambda: session.cut_lineage(
-            forecast.recursive_forecast(inp.feature_table, [], "media_pressure_score")
-        ),
+        "forecast", lambda: session.cut_lineage(forecast.Forecaster.fit(inp.feature_table).forecast())
     )
 
 
@@ -64,14 +60,26 @@ def autoregressive_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     return forecast_table(Inputs(spark, base_dir))
 
 
-def article_forecasts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Ten-day forecasts of every article series from one shared forest."""
-    inp = Inputs(spark, base_dir)
+def _article_forecaster(inp: Inputs) -> forecast.Forecaster:
     series = features.article_pressure_features(
         features.article_series(inp.latest_views, inp.t.revisions)
     ).select("article_key", "date", "score")
-    series = session.cut_lineage(series)
-    return forecast.recursive_forecast(series, ["article_key"], "score")
+    return forecast.Forecaster.fit(session.cut_lineage(series), ["article_key"], "score")
+
+
+def article_forecasts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten-day forecasts of every article series from one shared forest."""
+    return _article_forecaster(Inputs(spark, base_dir)).forecast()
+
+
+def forecast_holdout_errors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Holdout error and residual deviation of every article series under the shared forest."""
+    return _article_forecaster(Inputs(spark, base_dir)).errors()
+
+
+def forecast_horizon_errors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the forecast's error grows over ten days, with lags as used and with aligned lags."""
+    return forecast.horizon_errors(forecast.Forecaster.fit(Inputs(spark, base_dir).feature_table))
 
 
 def article_next_day_forest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -92,10 +100,7 @@ def article_next_day_forest(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     split = session.cut_lineage(features.with_split(feats, ["article_key"]))
     model = classify.fit_forest(split.where("is_train"), ARTICLE_FOREST_FEATURES, "label")
-    scored = classify.forest_probability(
-        model, split.where(~F.col("is_train")), ARTICLE_FOREST_FEATURES
-    )
-    return scored.select(
+    return model.probability(split.where(~F.col("is_train"))).select(
         "article_key",
         "date",
         F.col("label").cast("int").alias("label"),
@@ -104,24 +109,14 @@ def article_next_day_forest(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def _forest_path(spark: SparkSession, base_dir: str):
-    model = model_jobs.saved_model(spark, base_dir)
-    if model is None or model.kind != "forest":
-        return None, model
-    root = f"{model_jobs.model_path(spark, base_dir)}/model"
-    return ForestEnsemble.part_paths(root, model.forest_parts), model
-
-
 def latest_attributions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tree SHAP attributions of the saved forest for the latest day; no rows without a forest."""
     inp = Inputs(spark, base_dir)
-    path, model = _forest_path(spark, base_dir)
-    empty = "feature string, value double, shap_value double, abs_shap double"
-    if path is None:
-        return spark.createDataFrame([], empty)
-    trees = explain.read_forest_nodes(spark, path)
+    model = model_jobs.saved_model(spark, base_dir)
+    if model is None or model.kind != "forest":
+        return spark.createDataFrame([], "feature string, value double, shap_value double, abs_shap double")
     last = alerts.last_row_by_date(inp.feature_table)
-    out = explain.attributions(last, trees, model.features)
+    out = explain.attributions(last, explain.trees_of(model.model), model.features)
     return out.select("feature", "value", "shap_value", "abs_shap")
 
 

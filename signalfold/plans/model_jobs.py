@@ -82,8 +82,7 @@ class Classifiers:
 
     @cached_property
     def forest(self) -> DataFrame:
-        scored = classify.forest_probability(self.forest_model, self.test, CLASSIFIER_FEATURES)
-        return classify.probability_predictions(scored, LABEL)
+        return classify.probability_predictions(self.forest_model.probability(self.test), LABEL)
 
     @cached_property
     def ranking(self) -> DataFrame:

@@ -1,8 +1,8 @@
 """Model sink and scan: the selected classifier with its feature list and metadata.
 
 A saved classifier is a folder: ``metadata`` (one JSON row: name, kind,
-features, scaler, linear coefficients, split sizes) plus, by kind, an MLlib
-model (``model``) or the standardised reference rows of the neighbour vote
+features, scaler, linear coefficients, split sizes) plus, by kind, the MLlib
+model or the forest's trees (``model``), or the standardised reference rows of the neighbour vote
 (``reference``).  Everything is written with Spark, so the folder can live on
 any shared file system.
 """
@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from signalfold.operators import classify
-from signalfold.operators.forest import ForestEnsemble
-
+from signalfold.operators.forest import Forest
 
 METADATA_SCHEMA = T.StructType(
     [
@@ -37,7 +36,6 @@ METADATA_SCHEMA = T.StructType(
         T.StructField("train_rows", T.LongType()),
         T.StructField("test_rows", T.LongType()),
         T.StructField("selection_metric", T.StringType()),
-        T.StructField("forest_parts", T.IntegerType()),
     ]
 )
 
@@ -58,7 +56,6 @@ class SavedClassifier:
     baseline_prediction: int = 0
     train_rows: int = 0
     test_rows: int = 0
-    forest_parts: int = 0
 
     @property
     def has_probability(self) -> bool:
@@ -83,7 +80,7 @@ class SavedClassifier:
             lm = classify.LogisticModel(self.scaler, self.used, self.model)
             out = lm.score(filled)
         elif self.kind == "forest":
-            out = classify.forest_probability(self.model, filled, self.features)
+            out = self.model.probability(filled)
         elif self.kind == "ridge":
             rm = classify.RidgeModel(self.scaler, self.intercept, self.coefficients)
             scored = classify.minmax_frame(rm.score(filled), "margin", "probability")
@@ -111,7 +108,6 @@ class SavedClassifier:
             "train_rows": int(self.train_rows),
             "test_rows": int(self.test_rows),
             "selection_metric": "f1",
-            "forest_parts": len(self.model.models) if self.kind == "forest" else 0,
         }
         spark.createDataFrame([meta], METADATA_SCHEMA).coalesce(1).write.mode("overwrite").json(
             f"{path}/metadata"
@@ -146,7 +142,7 @@ def load_classifier(spark: SparkSession, path: str) -> SavedClassifier | None:
     if kind == "logistic" and meta["used"]:
         model = LogisticRegressionModel.load(f"{path}/model")
     elif kind == "forest":
-        model = ForestEnsemble.load(f"{path}/model", "classifier", int(meta["forest_parts"]), features)
+        model = Forest.load(spark, f"{path}/model", features)
     elif kind == "knn":
         reference = spark.read.parquet(f"{path}/reference")
     return SavedClassifier(
@@ -164,5 +160,4 @@ def load_classifier(spark: SparkSession, path: str) -> SavedClassifier | None:
         baseline_prediction=int(meta["baseline_prediction"]),
         train_rows=int(meta["train_rows"]),
         test_rows=int(meta["test_rows"]),
-        forest_parts=int(meta["forest_parts"] or 0),
     )

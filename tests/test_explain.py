@@ -61,12 +61,12 @@ def test_local_accuracy_of_forest():
     assert forest_expected_value(trees) + phi.sum() == pytest.approx(prediction, abs=1e-9)
 
 
-def test_attributions_of_a_saved_mllib_forest_add_up(spark):
+def test_attributions_of_a_saved_forest_add_up(spark):
     import os
     import tempfile
 
     from signalfold.operators import classify, explain
-    from signalfold.operators.forest import ForestEnsemble
+    from signalfold.operators.forest import Forest
 
     rng = np.random.default_rng(11)
     x = rng.normal(size=(200, 3))
@@ -76,7 +76,7 @@ def test_attributions_of_a_saved_mllib_forest_add_up(spark):
     model = classify.fit_forest(df, ["a", "b", "c"], "label", trees=8, min_leaf=5)
     path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "forest")
     model.save(path)
-    trees = explain.read_forest_nodes(spark, ForestEnsemble.part_paths(path, len(model.models)))
+    trees = explain.trees_of(Forest.load(spark, path, ["a", "b", "c"]))
     assert len(trees) == 8
     probe = df.where("id < 5")
     probs = {r.id: r.probability for r in model.probability(probe).collect()}

@@ -112,7 +112,7 @@ def test_forest_beats_baseline_on_planted_signal(spark):
     df, x, y, cols = _planted(spark, n=300)
     train, test = df.where("date < '2024-08-01'"), df.where("date >= '2024-08-01'")
     model = classify.fit_forest(train, cols, "label", trees=40)
-    preds = classify.probability_predictions(classify.forest_probability(model, test, cols), "label")
+    preds = classify.probability_predictions(model.probability(test), "label")
     f1 = classify.confusion_metrics(preds).first().f1
     base = classify.confusion_metrics(classify.majority_baseline(train, test, "label")).first().f1
     assert f1 > base
