@@ -1,19 +1,22 @@
 """Classifier jobs: fit and compare the next-day models, save the winner, score.
 
-The feature table is a few hundred rows per series and is checkpointed
-before fitting, so every fit and evaluation pass re-reads the checkpoint,
-never the raw tables.
+The split feature table is a few hundred rows per series and is materialised
+before fitting, so every fit and evaluation pass re-reads it, never the raw
+tables. The models do not depend on each other and are fitted at the same time.
 """
 
 from __future__ import annotations
 
-from functools import cached_property
+import datetime
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalfold import session
-from signalfold.operators import classify, features
+from signalfold.operators import backtest, classify, features
 from signalfold.operators.features import CLASSIFIER_FEATURES, LABEL
 from signalfold.plans.common import Inputs
 from signalfold.sources.models import SavedClassifier, load_classifier
@@ -22,19 +25,18 @@ MODEL_NAME = "best_escalation_model"
 
 
 class Classifiers:
-    """The split feature table and the five fitted next-day models of one job."""
+    """The five next-day models, fitted on the rows of ``table`` marked ``is_train``."""
 
-    def __init__(self, inp: Inputs):
-        self.inp = inp
-        self.spark = inp.spark
+    def __init__(self, table: DataFrame):
+        self.table = session.cut_lineage(table)
 
-    @cached_property
-    def table(self) -> DataFrame:
-        ft = self.inp.feature_table
-        missing = [c for c in [*CLASSIFIER_FEATURES, LABEL] if c not in ft.columns]
+    @staticmethod
+    def of(feature_table: DataFrame) -> Classifiers:
+        """Train on the first 80% of the days and keep the rest as holdout."""
+        missing = [c for c in [*CLASSIFIER_FEATURES, LABEL] if c not in feature_table.columns]
         if missing:
             raise ValueError(f"feature table lacks required columns: {missing}")
-        return features.with_split(ft)
+        return Classifiers(features.with_split(feature_table))
 
     def check_two_classes(self) -> None:
         if self.table.select(LABEL).distinct().count() < 2:
@@ -86,25 +88,29 @@ class Classifiers:
 
     @cached_property
     def ranking(self) -> DataFrame:
-        """All holdout predictions on one ranking score, checkpointed once."""
-        parts = {
-            classify.BASELINE: self.baseline,
-            classify.LOGISTIC: self.logistic,
-            classify.RIDGE: self.ridge,
-            classify.KNN: self.knn,
-            classify.FOREST: self.forest,
+        """All holdout predictions on one ranking score, materialised once."""
+        predictions: dict[str, Callable[[], DataFrame]] = {
+            classify.BASELINE: lambda: self.baseline,
+            classify.LOGISTIC: lambda: self.logistic,
+            classify.RIDGE: lambda: self.ridge,
+            classify.KNN: lambda: self.knn,
+            classify.FOREST: lambda: self.forest,
         }
-        out = None
-        for name, df in parts.items():
-            part = df.select(
-                F.lit(name).alias("model"),
-                "date",
-                F.col("probability").cast("double").alias("score"),
-                F.col("prediction").cast("int").alias("prediction"),
-                F.col("label").cast("int").alias("label"),
+        self.scaler  # fitted before the models that share it
+
+        def scored(name: str) -> DataFrame:
+            return session.cut_lineage(
+                predictions[name]().select(
+                    F.lit(name).alias("model"),
+                    "date",
+                    F.col("probability").cast("double").alias("score"),
+                    F.col("prediction").cast("int").alias("prediction"),
+                    F.col("label").cast("int").alias("label"),
+                )
             )
-            out = part if out is None else out.unionByName(part)
-        return session.cut_lineage(out)
+
+        with ThreadPoolExecutor(len(predictions)) as pool:
+            return reduce(DataFrame.unionByName, pool.map(scored, predictions))
 
     def saved(self, name: str) -> SavedClassifier:
         n_train, n_test = self.train.count(), self.test.count()
@@ -152,7 +158,7 @@ def train_and_save(spark: SparkSession, base_dir: str) -> DataFrame:
     selected.  All metrics are written next to the model.
     """
     inp = Inputs(spark, base_dir)
-    cls = Classifiers(inp)
+    cls = Classifiers.of(inp.feature_table)
     cls.check_two_classes()
     metrics = metrics_table(cls)
     rows = {r["model"]: r for r in metrics.collect()}
@@ -180,6 +186,24 @@ def saved_model(spark: SparkSession, base_dir: str) -> SavedClassifier | None:
     return load_classifier(spark, model_path(spark, base_dir))
 
 
+def walk_forward_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Holdout metrics of every model month by month, each month judged on what was known before it."""
+    table = Inputs(spark, base_dir).feature_table
+    months = backtest.test_months(table)
+
+    def judged(month: datetime.date) -> DataFrame:
+        known = session.cut_lineage(backtest.as_known_before(table, month))
+        used = known.where("is_train or is_test")
+        metrics = metrics_table(Classifiers(used))
+        return session.cut_lineage(backtest.month_metrics(used, metrics, month, classify.MODEL_ORDER))
+
+    with ThreadPoolExecutor(4) as pool:
+        judged_months = list(pool.map(judged, months))
+    if not judged_months:
+        return spark.createDataFrame([], backtest.METRICS_SCHEMA)
+    return reduce(DataFrame.unionByName, judged_months)
+
+
 # --- query entry points -------------------------------------------------------------
 
 
@@ -190,44 +214,44 @@ def train_next_day_classifiers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def standardize_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Training mean and population deviation of each classifier feature."""
-    cls = Classifiers(Inputs(spark, base_dir))
+    cls = Classifiers.of(Inputs(spark, base_dir).feature_table)
     return cls.scaler.table(spark)
 
 
 def balanced_class_weights(spark: SparkSession, base_dir: str) -> DataFrame:
     """Balanced weight of each label class over the training rows."""
-    cls = Classifiers(Inputs(spark, base_dir))
+    cls = Classifiers.of(Inputs(spark, base_dir).feature_table)
     return classify.class_weights(cls.train, LABEL)
 
 
 def majority_baseline(spark: SparkSession, base_dir: str) -> DataFrame:
     """Most frequent training label for every holdout day."""
-    return Classifiers(Inputs(spark, base_dir)).baseline
+    return Classifiers.of(Inputs(spark, base_dir).feature_table).baseline
 
 
 def logistic_next_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """Balanced L2 logistic regression scores of the holdout days."""
-    return Classifiers(Inputs(spark, base_dir)).logistic
+    return Classifiers.of(Inputs(spark, base_dir).feature_table).logistic
 
 
 def ridge_next_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """Balanced ridge classifier margins and predictions of the holdout days."""
-    return Classifiers(Inputs(spark, base_dir)).ridge
+    return Classifiers.of(Inputs(spark, base_dir).feature_table).ridge
 
 
 def knn_next_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """Seven-nearest-neighbour vote for each holdout day."""
-    return Classifiers(Inputs(spark, base_dir)).knn
+    return Classifiers.of(Inputs(spark, base_dir).feature_table).knn
 
 
 def forest_next_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """Balanced random forest probabilities of the holdout days."""
-    return Classifiers(Inputs(spark, base_dir)).forest
+    return Classifiers.of(Inputs(spark, base_dir).feature_table).forest
 
 
 def ranking_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every classifier's holdout output on one ranking score."""
-    return Classifiers(Inputs(spark, base_dir)).ranking
+    return Classifiers.of(Inputs(spark, base_dir).feature_table).ranking
 
 
 def model_metrics_long(spark: SparkSession, base_dir: str) -> DataFrame:
