@@ -46,9 +46,7 @@ def regions(geo_regions: DataFrame) -> list[Lexicon]:
     ]
 
 
-def distinct_values(df: DataFrame, column: str, what: str) -> list[str]:
-    """Sorted distinct non-null values of a low-cardinality column (e.g. feed names)."""
-    rows = collect_dimension(
-        df.select(column).where(F.col(column).isNotNull()).distinct(), what
-    )
+def distinct_values(df: DataFrame, column: str) -> list[str]:
+    """Sorted distinct non-null values that become column names (e.g. feed names)."""
+    rows = df.select(column).where(F.col(column).isNotNull()).distinct().collect()
     return sorted(r[0] for r in rows)

@@ -128,23 +128,25 @@ def feed_count_column(feed: str) -> str:
     return f"rss_{feed.lower()}_count"
 
 
+def headline_counts(history: DataFrame) -> DataFrame:
+    """One row per day and feed with its number of headlines."""
+    dated = history.where(F.col("date").isNotNull() & F.col("source").isNotNull())
+    return dated.groupBy("date", "source").agg(F.count("*").alias("headlines"))
+
+
 def daily_headline_counts(history: DataFrame, feeds: Sequence[str]) -> DataFrame:
     """One count column per feed plus the daily total, zero-filled.
 
-    The feed list is passed explicitly so the pivot needs no extra pass and
-    the output schema is known before any job runs.
+    Counts are kept as rows and turned into columns only at the end, so any number
+    of feeds will do. The feed list is passed so that the columns are known before
+    any job runs; feeds that differ in case alone share a column.
     """
-    counts = [
-        F.count(F.when(F.col("source") == F.lit(feed), 1)).cast("bigint").alias(
-            feed_count_column(feed)
-        )
-        for feed in feeds
-    ]
-    daily = history.where(F.col("date").isNotNull()).groupBy("date").agg(*counts)
-    total = F.lit(0).cast("bigint")
-    for feed in feeds:
-        total = total + F.col(feed_count_column(feed))
-    return daily.withColumn("rss_total", total.cast("bigint"))
+    columns = [*dict.fromkeys(map(feed_count_column, feeds)), "rss_total"]
+    own = F.concat(F.lit("rss_"), F.lower("source"), F.lit("_count"))
+    rows = headline_counts(history).select(
+        "date", F.explode(F.array(own, F.lit("rss_total"))).alias("column"), "headlines"
+    )
+    return rows.groupBy("date").pivot("column", columns).agg(F.sum("headlines")).na.fill(0)
 
 
 # --- news timelines -----------------------------------------------------------
@@ -187,10 +189,9 @@ def daily_news(news_timeline: DataFrame) -> DataFrame:
 
 
 def news_by_date(news_daily: DataFrame) -> DataFrame:
-    """All queries folded into one day: summed volume and mean tone."""
+    """All queries folded into one day: summed volume and mean tone, null where unknown."""
     return news_daily.groupBy("date").agg(
-        F.coalesce(F.sum("volume"), F.lit(0.0)).alias("volume"),
-        F.avg("avg_tone").alias("avg_tone"),
+        F.sum("volume").alias("volume"), F.avg("avg_tone").alias("avg_tone")
     )
 
 

@@ -87,13 +87,13 @@ def calendar_parts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 @dataclass
 class DailySources:
-    """The daily tables that feed the feature table (any may be empty)."""
+    """The daily tables that feed the feature table; any may be empty, or None if never landed."""
 
-    news: DataFrame  # date, volume, avg_tone
-    page_views: DataFrame  # date, wiki_pageviews_total, wiki_articles_tracked
-    revisions: DataFrame  # date, wiki_revision_count, wiki_revision_users, wiki_revision_articles
-    headlines: DataFrame  # date, rss_<feed>_count..., rss_total
-    hotspots: DataFrame  # date, firms_hotspots_count, firms_avg_brightness
+    news: DataFrame | None  # date, volume, avg_tone
+    page_views: DataFrame | None  # date, wiki_pageviews_total, wiki_articles_tracked
+    revisions: DataFrame | None  # date, wiki_revision_count, wiki_revision_users, wiki_revision_articles
+    headlines: DataFrame | None  # date, rss_<feed>_count..., rss_total
+    hotspots: DataFrame | None  # date, firms_hotspots_count, firms_avg_brightness
 
 
 def align_sources(sources: DailySources, keys: Sequence[str] = ()) -> tuple[DataFrame, str]:
@@ -103,16 +103,16 @@ def align_sources(sources: DailySources, keys: Sequence[str] = ()) -> tuple[Data
     neither the build fails.  Days outside the base are not kept.
     """
     on = [*keys, "date"]
-    if not sources.news.isEmpty():
+    if sources.news is not None and not sources.news.isEmpty():
         base, target = sources.news, NEWS_TARGET
         others = [sources.page_views, sources.revisions, sources.headlines, sources.hotspots]
-    elif not sources.page_views.isEmpty():
+    elif sources.page_views is not None and not sources.page_views.isEmpty():
         base, target = sources.page_views, VIEWS_TARGET
         others = [sources.news, sources.revisions, sources.headlines, sources.hotspots]
     else:
         raise ValueError("no base data: both the news timeline and the page views are empty")
     df = base
-    for other in others:
+    for other in filter(None, others):
         extra = [c for c in other.columns if c not in df.columns or c in on]
         df = df.join(other.select(*extra), on=on, how="left")
     return df, target
@@ -136,6 +136,9 @@ def build_feature_table(sources: DailySources, keys: Sequence[str] = ()) -> Data
         if f.name not in keys and f.name != "date" and f.dataType.typeName() != "string"
     ]
     df = df.na.fill(0, subset=numeric)
+    absent = {c for c in LAG_SOURCES if c not in df.columns} - {"negative_tone", "media_pressure_score"}
+    if "avg_tone" in absent:
+        absent.add("negative_tone")
     for col in ("volume", "avg_tone", "wiki_pageviews_total", "wiki_revision_count"):
         if col not in df.columns:
             df = df.withColumn(col, F.lit(0.0))
@@ -159,11 +162,12 @@ def build_feature_table(sources: DailySources, keys: Sequence[str] = ()) -> Data
     g, w = _series(keys)
     for col in LAG_SOURCES:
         if col not in df.columns:
-            df = df.withColumn(col, F.lit(0.0))
+            df = df.withColumn(col, F.lit(0).cast("bigint"))
     lagged = {}
     for col in LAG_SOURCES:
-        lagged[f"{col}_lag1"] = F.lag(col, 1).over(w)
-        lagged[f"{col}_7d_avg"] = F.avg(col).over(w.rowsBetween(-7, -1))
+        # Spark cannot evaluate a lag over a constant.
+        lagged[f"{col}_lag1"] = F.lit(0.0) if col in absent else F.lag(col, 1).over(w)
+        lagged[f"{col}_7d_avg"] = F.lit(0.0) if col in absent else F.avg(col).over(w.rowsBetween(-7, -1))
     df = df.withColumns(lagged)
     df = df.withColumn("target_next_day_score", F.lead("media_pressure_score", 1).over(w))
     df = df.withColumn(

@@ -9,15 +9,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
+import ahocorasick
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from signalfold import session
 from signalfold.functions import text
 from signalfold.functions.lexicon import Lexicon
 from signalfold.operators import collect
 
-MAX_QUERY_TERMS = 2000
+#: Query terms that share one scan of the headlines.
+TERMS_PER_PASS = 100_000
 
 
 def theme_column(theme: str) -> str:
@@ -141,67 +143,49 @@ def parse_query_groups(queries: DataFrame) -> DataFrame:
     return terms.where(F.col("term") != "")
 
 
-def _found_terms_literal(history: DataFrame, vocab: Sequence[str]) -> DataFrame:
-    body = text.raw_text("title", "description")
-    found = F.array_compact(F.array(*[F.when(body.contains(F.lit(t)), F.lit(t)) for t in vocab]))
-    return history.select("link", "date", F.explode(found).alias("term"))
-
-
-def _found_terms_automaton(history: DataFrame, vocab: Sequence[str]) -> DataFrame:
+def _found_terms(history: DataFrame, vocab: Sequence[str]) -> DataFrame:
     """Every vocabulary term found in each headline, by an Aho-Corasick scan.
 
-    Used for vocabularies too large to expand into literal expressions: one
-    pass over each text finds all terms, whatever their number.
+    One pass over each text finds all terms, whatever their number.
     """
-    bc = history.sparkSession.sparkContext.broadcast(list(vocab))
+    shared = history.sparkSession.sparkContext.broadcast(list(vocab))
 
     def run(batches):
-        import ahocorasick
-
+        if not shared.value:
+            return
         automaton = ahocorasick.Automaton()
-        for term in bc.value:
+        for term in shared.value:
             automaton.add_word(term, term)
         automaton.make_automaton()
         for pdf in batches:
-            links, days, terms = [], [], []
-            for link, day, title, desc in zip(pdf["link"], pdf["date"], pdf["title"], pdf["description"]):
-                body = f"{title or ''} {desc or ''}".lower()
-                for term in sorted({found for _, found in automaton.iter(body)}):
-                    links.append(link)
-                    days.append(day)
-                    terms.append(term)
-            yield pd.DataFrame({"link": links, "date": days, "term": terms})
-
-    return history.select("link", "date", "title", "description").mapInPandas(
-        run, "link string, date date, term string"
-    )
+            found = [sorted({term for _, term in automaton.iter(body)}) for body in pdf["body"]]
+            yield pdf[["link", "date"]].assign(term=found).explode("term").dropna(subset=["term"])
+
+    body = text.raw_text("title", "description").alias("body")
+    return history.select("link", "date", body).mapInPandas(run, "link string, date date, term string")
 
 
 def query_headline_matches(
-    news_timeline: DataFrame, history: DataFrame, max_literal_terms: int = MAX_QUERY_TERMS
+    news_timeline: DataFrame, history: DataFrame, terms_per_pass: int = TERMS_PER_PASS
 ) -> DataFrame:
     """Per news query and day, the headlines matching its boolean term query.
 
-    Each headline is scanned once for every term of every query; matched
-    terms are exploded and equi-joined to the query terms, so no
-    query-by-headline product is formed.  A headline matches a query when it
-    hits every group.  Small vocabularies are literal ``contains``
-    expressions; larger ones use an Aho-Corasick scan, so no term is ever
-    dropped.
+    Each headline is scanned for every term of every query; matched terms are
+    exploded and equi-joined to the query terms, so no query-by-headline product
+    is formed. A headline matches a query when it hits every group. The terms
+    are stored in order of their hash and taken ``terms_per_pass`` at a time, so
+    neither the driver nor a task ever holds more.
     """
     queries = news_timeline.select("query_id", "query").distinct()
-    qterms = parse_query_groups(queries)
-    distinct_terms = qterms.select("term").distinct()
-    few = distinct_terms.limit(max_literal_terms + 1).collect()
+    qterms = session.cut_lineage(parse_query_groups(queries))
+    terms = qterms.select("term").distinct()
+    passes = max(1, -(-terms.count() // terms_per_pass))
     dated = history.where(F.col("date").isNotNull())
-    if len(few) <= max_literal_terms:
-        vocab = sorted(r.term for r in few)
-        hits = _found_terms_literal(dated, vocab) if vocab else None
-    else:
-        vocab = sorted(r.term for r in distinct_terms.collect())
-        hits = _found_terms_automaton(dated, vocab)
-    if hits is None:
-        return history.sparkSession.createDataFrame([], "query_id bigint, date date, matches bigint")
+    hits = None
+    for number in range(passes):
+        part = terms.where(F.pmod(F.xxhash64("term"), F.lit(passes)) == number)
+        found = _found_terms(dated, [r.term for r in part.collect()])
+        hits = found if hits is None else hits.unionAll(found)
     matched = (
         hits.join(qterms, "term")
         .groupBy("query_id", "link", "date", "n_groups")

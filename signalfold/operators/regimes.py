@@ -69,7 +69,7 @@ def conflict_regimes(
     scaler = fit_scaler(raw, signals)
     z = raw.select("*", *scaler.columns("z_"))
     data = VectorAssembler(inputCols=["z_" + s for s in signals], outputCol="features").transform(z)
-    data = session.compact(data).persist()
+    data = session.cut_lineage(data).persist()
     model = best_kmeans(data, k, starts, seed, parallel=8)
     centres = [list(map(float, c)) for c in model.clusterCenters()]
     score_idx = list(signals).index(score_col)

@@ -96,6 +96,50 @@ def region_snapshot(
     )
 
 
+def region_day_risk(
+    region_daily: DataFrame, activity: DataFrame, region_names: Sequence[str]
+) -> DataFrame:
+    """Regional risk of every day with topic activity, with a next-day label.
+
+    Each configured region has a row on each of these days but the last, active or
+    not. Figures cover the seven calendar days that end on the day, and days
+    without any count 0. Risk is scaled across the regions of one day. The label is
+    1 when the next day's risk reaches the region's upper quartile.
+    """
+    none = F.lit(0).cast("bigint")
+    names = [name for name, _ in RISK_WEIGHTS]
+    # Every row holds what one region gained on one day; the grid adds rows of zeros.
+    grid = activity.select("date").distinct().select(
+        F.explode(F.array(*map(F.lit, region_names))).alias("region"),
+        "date",
+        *(none.alias(n) for n in names),
+        F.lit(True).alias("listed"),
+    )
+    mentions = region_daily.select(
+        "region", "date", F.col("mentions").alias(names[0]), none.alias(names[1]), none.alias(names[2]), F.lit(False)
+    )
+    attention = activity.groupBy("region", "date").agg(
+        F.lit(0).cast("bigint"), F.sum("views"), F.sum("revision_count"), F.lit(False)
+    )
+    daily = grid.unionAll(mentions).unionAll(attention).groupBy("region", "date").agg(
+        *(F.sum(n).alias(n) for n in names), F.max("listed").alias("listed")
+    )
+    week = Window.partitionBy("region").orderBy(F.unix_date("date")).rangeBetween(-6, 0)
+    weekly = daily.withColumns({n: F.sum(n).over(week) for n in names}).where("listed")
+    across = Window.partitionBy("date")
+    risk = sum(F.lit(weight) * minmax_over(F.col(n).cast("double"), across) for n, weight in RISK_WEIGHTS)
+    series = Window.partitionBy("region")
+    next_risk = F.lead("risk_intensity").over(series.orderBy("date"))
+    return (
+        weekly.withColumn("risk_intensity", risk)
+        .withColumn("next_risk", next_risk)
+        .where(F.col("next_risk").isNotNull())
+        .withColumn("threshold", F.percentile("next_risk", 0.75).over(series))
+        .withColumn("label", (F.col("next_risk") >= F.col("threshold")).cast("int"))
+        .select("region", "date", *names, "risk_intensity", "next_risk", "threshold", "label")
+    )
+
+
 def _risk_rank(snapshot: DataFrame) -> DataFrame:
     order = Window.orderBy(F.col("risk_intensity").desc(), F.col("region").asc())
     return snapshot.withColumn("rank", F.row_number().over(order).cast("int"))

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from signalfold import session
 from signalfold.functions import lexicon
 from signalfold.operators import collect, features, headlines, topics
-from signalfold.sources.tables import Tables
-
+from signalfold.sources.tables import Tables, is_missing
 
 
 class Inputs:
@@ -42,7 +41,7 @@ class Inputs:
 
     @cached_property
     def feeds(self) -> list[str]:
-        return lexicon.distinct_values(self.t.feed_items, "source", "feed names")
+        return lexicon.distinct_values(self.t.feed_items, "source")
 
     # page views and edits
     @cached_property
@@ -104,12 +103,15 @@ class Inputs:
     # feature table
     @cached_property
     def daily_sources(self) -> features.DailySources:
+        def landed(name: str) -> bool:
+            return not is_missing(self.spark, self.base_dir, name)
+
         return features.DailySources(
-            news=collect.news_by_date(self.news_daily),
+            news=collect.news_by_date(self.news_daily) if landed("news_timeline") else None,
             page_views=self.page_views_daily,
             revisions=self.revisions_daily,
             headlines=self.headline_counts,
-            hotspots=self.hotspots_daily,
+            hotspots=self.hotspots_daily if landed("hotspots") else None,
         )
 
     @cached_property

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from signalfold.operators import alerts, anomaly, classify, explain, features, f
 from signalfold.operators.features import CLASSIFIER_FEATURES
 from signalfold.plans import model_jobs, topic_jobs
 from signalfold.plans.common import Inputs
+from signalfold.sources.models import SavedClassifier
 
 ANOMALY_SIGNALS = ("media_pressure_score", "wiki_pageviews_total", "wiki_revision_count", "rss_total")
 ARTICLE_FOREST_FEATURES = ("score", "score_lag1", "score_7d_avg", "day_of_week", "month")
@@ -109,25 +112,27 @@ def article_next_day_forest(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def latest_attributions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Tree SHAP attributions of the saved forest for the latest day; no rows without a forest."""
-    inp = Inputs(spark, base_dir)
-    model = model_jobs.saved_model(spark, base_dir)
+def attributions_on(feature_table: DataFrame, model: SavedClassifier | None) -> DataFrame:
+    """Tree SHAP attributions of a forest's probability for the latest day; no rows for other models."""
     if model is None or model.kind != "forest":
-        return spark.createDataFrame([], "feature string, value double, shap_value double, abs_shap double")
-    last = alerts.last_row_by_date(inp.feature_table)
+        return feature_table.sparkSession.createDataFrame(
+            [], "feature string, value double, shap_value double, abs_shap double"
+        )
+    last = alerts.last_row_by_date(feature_table)
     out = explain.attributions(last, explain.trees_of(model.model), model.features)
     return out.select("feature", "value", "shap_value", "abs_shap")
 
 
-def top_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The six features that push the latest prediction most, as text."""
-    attr = latest_attributions(spark, base_dir)
-    order = Window.orderBy(F.col("abs_shap").desc(), F.col("feature").asc())
-    if attr.isEmpty():
-        imp = model_jobs.feature_importances(spark, base_dir)
-        last = alerts.last_row_by_date(Inputs(spark, base_dir).feature_table)
-        values = last.select(
+def latest_attributions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Attributions of the saved forest for the latest day; no rows without a forest."""
+    return attributions_on(Inputs(spark, base_dir).feature_table, model_jobs.saved_model(spark, base_dir))
+
+
+def drivers_of(feature_table: DataFrame, attributions: DataFrame, importances: DataFrame) -> DataFrame:
+    """The six features with the largest attributions as text, else the most important ones."""
+    shown = F.format_string("%.3f", F.col("value")).alias("value")
+    if attributions.isEmpty():
+        values = alerts.last_row_by_date(feature_table).select(
             F.inline(
                 F.array(
                     *[
@@ -137,75 +142,83 @@ def top_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
                 )
             )
         )
-        ranked = imp.join(values, "feature", "left").where(F.col("rank") <= 6)
-        return ranked.select(
-            "rank",
-            "feature",
-            F.format_string("%.3f", F.col("value")).alias("value"),
-            F.lit("higher").alias("effect"),
-        )
-    top = attr.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= 6)
-    return top.select(
-        "rank",
-        "feature",
-        F.format_string("%.3f", F.col("value")).alias("value"),
-        F.when(F.col("shap_value") > 0, "higher").otherwise("lower").alias("effect"),
-    )
-
-
-class Snapshot:
-    """The one-row-per-input pieces shared by alerts and the summary."""
-
-    def __init__(self, spark: SparkSession, base_dir: str):
-        self.inp = Inputs(spark, base_dir)
-        self.spark = spark
-        self.base_dir = base_dir
-
-    def probability(self) -> DataFrame:
-        return model_jobs.current_probability(self.spark, self.base_dir)
+        ranked = importances.join(values, "feature", "left").where(F.col("rank") <= 6)
+        return ranked.select("rank", "feature", shown, F.lit("higher").alias("effect"))
+    order = Window.orderBy(F.col("abs_shap").desc(), F.col("feature").asc())
+    top = attributions.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= 6)
+    effect = F.when(F.col("shap_value") > 0, "higher").otherwise("lower").alias("effect")
+    return top.select("rank", "feature", shown, effect)
 
-    def anomalies(self) -> DataFrame:
-        return anomaly_table(self.inp)
 
-    def forecast(self) -> DataFrame:
-        return forecast_table(self.inp)
+def top_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The six features that push the latest prediction most, as text."""
+    table = Inputs(spark, base_dir).feature_table
+    model = model_jobs.saved_model(spark, base_dir)
+    explained = session.cut_lineage(attributions_on(table, model))
+    return drivers_of(table, explained, model_jobs.importance_table(spark, model))
+
+
+@dataclass
+class Findings:
+    """The tables that alerts and the summary quote, each materialised."""
+
+    feature_table: DataFrame
+    probability: DataFrame
+    anomalies: DataFrame
+    forecast: DataFrame
+    regions: DataFrame
+    themes: DataFrame
+    alert_levels: DataFrame
+
+    @staticmethod
+    def of(spark: SparkSession, base_dir: str) -> Findings:
+        inp = Inputs(spark, base_dir)
+        return Findings(
+            feature_table=inp.feature_table,
+            probability=model_jobs.latest_probability(inp.feature_table, model_jobs.saved_model(spark, base_dir)),
+            anomalies=anomaly_table(inp),
+            forecast=forecast_table(inp),
+            regions=session.cut_lineage(topic_jobs.build_region_snapshot(inp)),
+            themes=theme_signals(inp),
+            alert_levels=inp.t.alert_levels,
+        )
 
-    def regions(self) -> DataFrame:
-        return session.cut_lineage(topic_jobs.build_region_snapshot(self.inp))
 
-    def themes(self) -> DataFrame:
-        return session.cut_lineage(
-            profile.latest_theme_signals(self.inp.theme_daily, [t.name for t in self.inp.themes])
-        )
+def theme_signals(inp: Inputs) -> DataFrame:
+    """The latest count of every theme and its place in the theme's history, materialised."""
+    return session.cut_lineage(profile.latest_theme_signals(inp.theme_daily, [t.name for t in inp.themes]))
 
 
-def build_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+def alerts_on(found: Findings) -> DataFrame:
     """Up to five rule-based alerts stamped with the dataset's last date."""
-    snap = Snapshot(spark, base_dir)
-    ft = snap.inp.feature_table
-    base = ft.agg(F.max("date").alias("last_date"))
-    prob = snap.probability()
     return alerts.build_alerts(
         F.col("last_date"),
-        prob.select("probability").scalar(),
-        alerts.latest_anomaly(snap.anomalies()),
-        alerts.top_region(snap.regions()),
-        snap.themes(),
-        alerts.forecast_peak(snap.forecast()),
-        snap.inp.t.alert_levels,
-        base,
+        found.probability.select("probability").scalar(),
+        alerts.latest_anomaly(found.anomalies),
+        alerts.top_region(found.regions),
+        found.themes,
+        alerts.forecast_peak(found.forecast),
+        found.alert_levels,
+        found.feature_table.agg(F.max("date").alias("last_date")),
     )
 
 
+def build_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Up to five rule-based alerts stamped with the dataset's last date."""
+    return alerts_on(Findings.of(spark, base_dir))
+
+
 def executive_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """One-row summary of threat level, probability, trends, regions, themes and peaks."""
-    snap = Snapshot(spark, base_dir)
-    ft = snap.inp.feature_table
-    prob = snap.probability()
-    anom = alerts.latest_anomaly(snap.anomalies())
-    region = alerts.top_region(snap.regions())
-    themes = snap.themes()
-    peak = alerts.forecast_peak(snap.forecast())
+    return summary_on(Findings.of(spark, base_dir))
+
+
+def summary_on(found: Findings) -> DataFrame:
+    """One row that sums up the findings."""
+    ft, prob, themes = found.feature_table, found.probability, found.themes
+    anom = alerts.latest_anomaly(found.anomalies)
+    region = alerts.top_region(found.regions)
+    peak = alerts.forecast_peak(found.forecast)
     trends = features.period_trends(ft)
     last = alerts.last_row_by_date(ft).select(
         F.col("date").alias("last_date"),
@@ -237,7 +250,7 @@ def executive_summary(spark: SparkSession, base_dir: str) -> DataFrame:
         peak.select("peak").scalar().alias("f_peak"),
         peak.select("date").scalar().alias("f_date"),
     )
-    styled = alerts.with_level_style(row, snap.inp.t.alert_levels)
+    styled = alerts.with_level_style(row, found.alert_levels)
     return styled.select(
         F.col("label").alias("threat_level"),
         F.col("color").alias("threat_color"),
@@ -265,19 +278,19 @@ def executive_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def pressure_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score and threshold in the default window, flagged anomalies and the forecast."""
-    snap = Snapshot(spark, base_dir)
+    inp = Inputs(spark, base_dir)
     lo, hi = DEFAULT_TIMELINE_WINDOW
-    ft = snap.inp.feature_table.where(
+    ft = inp.feature_table.where(
         F.col("date").between(F.lit(lo).cast("date"), F.lit(hi).cast("date"))
     )
     score = ft.select("date", F.lit("score").alias("series"), F.col("media_pressure_score").alias("value"))
     threshold = ft.select(
         "date", F.lit("threshold").alias("series"), F.col("target_threshold_q75").alias("value")
     )
-    anomalies = snap.anomalies().where("anomaly_flag").select(
+    anomalies = anomaly_table(inp).where("anomaly_flag").select(
         "date", F.lit("anomaly").alias("series"), F.col("media_pressure_score").alias("value")
     )
-    fc = snap.forecast().select(
+    fc = forecast_table(inp).select(
         "date", F.lit("forecast").alias("series"), F.col("forecast_score").alias("value")
     )
     return score.unionByName(threshold).unionByName(anomalies).unionByName(fc)

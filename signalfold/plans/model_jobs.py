@@ -12,7 +12,8 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from signalfold import session
@@ -22,6 +23,10 @@ from signalfold.plans.common import Inputs
 from signalfold.sources.models import SavedClassifier, load_classifier
 
 MODEL_NAME = "best_escalation_model"
+METRICS_SCHEMA = (
+    "model string, accuracy double, precision double, recall double, f1 double, roc_auc double, "
+    "selected boolean, train_rows long, test_rows long"
+)
 
 
 class Classifiers:
@@ -181,6 +186,16 @@ def train_and_save(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{path}/metrics")
 
 
+def saved_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The metrics written with the saved classifier; no rows before any training."""
+    try:
+        return spark.read.parquet(f"{model_path(spark, base_dir)}/metrics")
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" not in str(error):
+            raise
+        return spark.createDataFrame([], METRICS_SCHEMA)
+
+
 def saved_model(spark: SparkSession, base_dir: str) -> SavedClassifier | None:
     """The saved classifier of this landing folder, or None before any training."""
     return load_classifier(spark, model_path(spark, base_dir))
@@ -264,14 +279,9 @@ def model_metrics_long(spark: SparkSession, base_dir: str) -> DataFrame:
     return metrics.select("model", stacked).where(F.col("value").isNotNull())
 
 
-def current_probability(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Probability that the day after the latest one is a top-quartile day.
-
-    It is 0 when no model is saved or the saved one gives no probability.
-    """
-    inp = Inputs(spark, base_dir)
-    model = saved_model(spark, base_dir)
-    last = inp.feature_table.orderBy(F.col("date").desc()).limit(1)
+def latest_probability(feature_table: DataFrame, model: SavedClassifier | None) -> DataFrame:
+    """The model's probability for the latest day; 0 without a model that gives one."""
+    last = feature_table.orderBy(F.col("date").desc()).limit(1)
     if model is None or not model.has_probability:
         return last.select(
             "date",
@@ -279,8 +289,7 @@ def current_probability(spark: SparkSession, base_dir: str) -> DataFrame:
             F.lit(0.0).alias("probability"),
             F.lit(0.0).alias("confidence"),
         )
-    scored = model.score(last)
-    return scored.select(
+    return model.score(last).select(
         "date",
         F.lit(model.name).alias("model"),
         F.col("probability").cast("double").alias("probability"),
@@ -288,6 +297,14 @@ def current_probability(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def current_probability(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Probability that the day after the latest one is a top-quartile day.
+
+    It is 0 when no model is saved or the saved one gives no probability.
+    """
+    return latest_probability(Inputs(spark, base_dir).feature_table, saved_model(spark, base_dir))
+
+
 def score_with_saved_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Scores of every feature-table day with the saved classifier; no rows without one."""
     inp = Inputs(spark, base_dir)
@@ -301,16 +318,18 @@ def score_with_saved_model(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def feature_importances(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Impurity importance of each feature in the saved model (0 for non-trees)."""
-    model = saved_model(spark, base_dir)
+def importance_table(spark: SparkSession, model: SavedClassifier | None) -> DataFrame:
+    """Every feature's importance in a model, largest first; 0 for models without trees."""
     feats = list(CLASSIFIER_FEATURES) if model is None else model.features
     if model is not None and model.kind == "forest":
         values = [float(v) for v in model.model.feature_importances()]
     else:
         values = [0.0] * len(feats)
     df = spark.createDataFrame(list(zip(feats, values)), "feature string, importance double")
-    from pyspark.sql import Window
-
     order = Window.orderBy(F.col("importance").desc(), F.col("feature").asc())
     return df.withColumn("rank", F.row_number().over(order).cast("int"))
+
+
+def feature_importances(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Impurity importance of each feature in the saved model (0 for non-trees)."""
+    return importance_table(spark, saved_model(spark, base_dir))

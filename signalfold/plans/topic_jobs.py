@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from signalfold import session
 from signalfold.operators import headlines, regions, topics
 from signalfold.plans.common import Inputs
+from signalfold.sources.sinks import write_table
 
 # Default region selection of the filtered snapshot (exact names).
 DEFAULT_REGION_SELECTION = ("Karsk Basin", "Velmora Coast", "Ostrenia")
@@ -132,6 +134,14 @@ def region_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     return build_region_snapshot(Inputs(spark, base_dir))
 
 
+def region_day_risk(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Risk of every region on every day with a next-day label; written, replacing the last one."""
+    inp = Inputs(spark, base_dir)
+    activity = session.cut_lineage(inp.topic_activity)
+    table = regions.region_day_risk(inp.region_daily, activity, [r.name for r in inp.regions])
+    return write_table(table, session.output_path(spark, "region_day_risk", base_dir)).table
+
+
 def hotspot_links(spark: SparkSession, base_dir: str) -> DataFrame:
     """Links from the riskiest region to the next three."""
     return regions.hotspot_links(build_region_snapshot(Inputs(spark, base_dir)))

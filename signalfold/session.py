@@ -135,17 +135,3 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = f"{shared_dir(df.sparkSession)}/signalfold-work/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def compact(df: DataFrame, rows_per_partition: int = 200_000) -> DataFrame:
-    """Coalesce a small, reused frame to as few partitions as its size needs.
-
-    Iterative fits (k-means, forests) launch one job per iteration; on a
-    daily table of a few hundred rows, eight near-empty tasks per job cost
-    more than the work.  Large frames keep their parallelism.
-    """
-    n = df.count()
-    parts = max(1, -(-n // rows_per_partition))
-    if parts < df.rdd.getNumPartitions():
-        return df.coalesce(parts)
-    return df

@@ -144,7 +144,7 @@ RAW_TABLES = (
 
 
 #: Tables that a landing folder may lack; jobs then read them as empty.
-OPTIONAL_TABLES = ("news_timeline", "hotspots")
+OPTIONAL_TABLES = ("news_timeline", "hotspots", "conflict_events")
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -190,20 +190,6 @@ def is_missing(spark: SparkSession, base_dir: str, name: str) -> bool:
     return False
 
 
-def read_csv_table(
-    spark: SparkSession, path: str, schema: T.StructType, multiline: bool = False
-) -> DataFrame:
-    """Read a headed CSV export with a declared schema (quoted fields allowed)."""
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("escape", '"')
-        .option("multiLine", multiline)
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
-
-
 class Tables:
     """Lazily read tables of one landing folder, each at most once per job."""
 

@@ -69,7 +69,7 @@ def test_query_matches_same_with_literal_and_automaton_scan(spark, sf001):
     history = collect.headline_history(items, terms)
     news = read_table(spark, sf001, "news_timeline")
     literal = headlines.query_headline_matches(news, history)
-    scanned = headlines.query_headline_matches(news, history, max_literal_terms=1)
+    scanned = headlines.query_headline_matches(news, history, terms_per_pass=1)
     a = sorted(tuple(r) for r in literal.collect())
     b = sorted(tuple(r) for r in scanned.collect())
     assert a == b and len(a) > 0
