@@ -186,7 +186,7 @@ def build_feature_table(sources: DailySources, keys: Sequence[str] = ()) -> Data
 
 
 def pressure_series(
-    df: DataFrame, keys: Sequence[str], components: Sequence[tuple[str, float]]
+    df: DataFrame, keys: Sequence[str], components: Sequence[tuple[str, float]], keep_last: bool = False
 ) -> DataFrame:
     """Score each series and add its lag, trailing mean and next-day label.
 
@@ -194,7 +194,8 @@ def pressure_series(
     the previous row's; ``score_7d_avg`` the mean of up to 7 previous rows;
     ``next_score`` the next row's; ``threshold`` the linear 0.75 quantile of
     ``next_score`` in the series; ``label`` 1 when ``next_score`` reaches it.
-    The last row of each series is dropped.  Series never affect each other.
+    The last row of each series, which has no label yet, is dropped unless
+    ``keep_last``.  Series never affect each other.
     """
     g, w = _series(keys)
     df = df.withColumn("score", weighted_index(components, keys))
@@ -207,7 +208,7 @@ def pressure_series(
     )
     df = df.withColumn("threshold", F.percentile("next_score", 0.75).over(g))
     df = df.withColumn("label", (F.col("next_score") >= F.col("threshold")).cast("int"))
-    return df.where(F.col("next_score").isNotNull())
+    return df if keep_last else df.where(F.col("next_score").isNotNull())
 
 
 def autoregressive_frame(
@@ -347,7 +348,7 @@ def article_series(latest_views: DataFrame, revisions: DataFrame) -> DataFrame:
     )
 
 
-def article_pressure_features(series: DataFrame) -> DataFrame:
+def article_pressure_features(series: DataFrame, keep_last: bool = False) -> DataFrame:
     """Per-article pressure score (views 0.75, edits 0.25) with lags and label."""
     logged = series.withColumns(
         {
@@ -355,7 +356,7 @@ def article_pressure_features(series: DataFrame) -> DataFrame:
             "_lr": F.log1p(F.col("revisions").cast("double")),
         }
     )
-    out = pressure_series(logged, ["article_key"], (("_lv", 0.75), ("_lr", 0.25)))
+    out = pressure_series(logged, ["article_key"], (("_lv", 0.75), ("_lr", 0.25)), keep_last)
     return out.select(
         "article_key",
         "date",

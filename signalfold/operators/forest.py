@@ -269,7 +269,7 @@ def fit_forest(
     tried: int | None = None,
     seed: int = 42,
     weight_col: str | None = None,
-    max_rows: int = 200_000,
+    max_rows: int = 50_000,
     max_leaves: int = 4096,
 ) -> Forest:
     """Fit a forest that predicts the mean of ``label``, the share of 1 for a 0/1 label.

@@ -113,6 +113,56 @@ def daily_region_mentions(tagged: DataFrame, regions: Sequence[Lexicon]) -> Data
     return sums.select("date", stacked)
 
 
+def region_theme_matrix(
+    tagged: DataFrame, regions: Sequence[Lexicon], themes: Sequence[Lexicon]
+) -> DataFrame:
+    """Per region and theme, the latest week's headlines that hit both, and their hits.
+
+    Every configured pair has a row. The week ends on the latest day with any headline.
+    """
+    last = tagged.agg(F.max("date")).scalar()
+    hit_themes = F.filter(
+        F.array(*(F.struct(F.lit(t.name).alias("theme"), F.col(theme_column(t.name)).alias("theme_hits")) for t in themes)),
+        lambda t: t["theme_hits"] > 0,
+    )
+    pairs = (
+        tagged.where(F.datediff(last, F.col("date")).between(0, 6))
+        .select(F.explode("region_hits").alias("region", "mentions"), hit_themes.alias("themes"))
+        .where("mentions > 0")
+        .select("region", "mentions", F.inline("themes"))
+        .groupBy("region", "theme")
+        .agg(F.count("*").alias("headlines"), F.sum("mentions").alias("mentions"), F.sum("theme_hits").alias("theme_hits"))
+    )
+    every = tagged.sparkSession.createDataFrame(
+        [(r.name, t.name) for r in regions for t in themes], "region string, theme string"
+    )
+    figures = (F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("headlines", "mentions", "theme_hits"))
+    return every.join(pairs, ["region", "theme"], "left").select("region", "theme", *figures)
+
+
+def emerging_terms(tagged: DataFrame, known: Sequence[str]) -> DataFrame:
+    """Words of the latest week's headlines and how much more frequent they are than before.
+
+    The week ends on the latest day; the four weeks before it are the comparison. A word
+    is a run of letters, and a headline counts once for each of its words. Words that
+    contain one of the ``known`` terms are left out. ``lift`` compares the smoothed
+    shares of headlines with the word.
+    """
+    last = tagged.agg(F.max("date")).scalar()
+    age = F.datediff(last, F.col("date"))
+    window = tagged.where(age.between(0, 34)).select((age <= 6).alias("is_recent"), F.lower("body_text").alias("body"))
+    words = (
+        window.select("is_recent", F.explode(F.array_distinct(F.regexp_extract_all("body", F.lit(r"(\p{L}+)")))).alias("word"))
+        .groupBy("word")
+        .agg(F.count_if("is_recent").alias("recent"), F.count_if(~F.col("is_recent")).alias("earlier"))
+    )
+    totals = window.agg(F.count_if("is_recent").alias("recent"), F.count_if(~F.col("is_recent")).alias("earlier"))
+    share = (F.col("recent") + 1) / (totals.select("recent").scalar() + 1)
+    before = (F.col("earlier") + 1) / (totals.select("earlier").scalar() + 1)
+    fresh = words.where((F.col("recent") > 0) & ~text.contains_any(F.col("word"), [k.lower() for k in known if k]))
+    return fresh.select("word", "recent", "earlier", (share / before).alias("lift"))
+
+
 def headline_term_search(history: DataFrame, groups: Sequence[Sequence[str]]) -> DataFrame:
     """Headlines whose raw lower-cased text has a term of every group."""
     body = text.raw_text("title", "description")

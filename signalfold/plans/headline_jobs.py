@@ -90,6 +90,20 @@ def daily_region_mentions(spark: SparkSession, base_dir: str) -> DataFrame:
     return Inputs(spark, base_dir).region_daily
 
 
+def region_theme_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Headlines and hits of the latest week for every region and theme."""
+    inp = Inputs(spark, base_dir)
+    return headlines.region_theme_matrix(session.cut_lineage(inp.tagged_headlines), inp.regions, inp.themes)
+
+
+def emerging_headline_terms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words newly frequent in headlines that no configured term covers."""
+    inp = Inputs(spark, base_dir)
+    known = [*inp.relevance_terms, *(k for lexicon in [*inp.themes, *inp.regions] for k in lexicon.keywords)]
+    bodies = session.cut_lineage(inp.tagged_headlines.select("date", "body_text"))
+    return headlines.emerging_terms(bodies, known)
+
+
 def headline_term_search(spark: SparkSession, base_dir: str) -> DataFrame:
     """Headlines matching the default boolean term query."""
     inp = Inputs(spark, base_dir)

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from signalfold import session
 from signalfold.operators import alerts, anomaly, classify, explain, features, forecast, profile, regimes
 from signalfold.operators.features import CLASSIFIER_FEATURES
+from signalfold.operators.forest import Forest
+from signalfold.operators.ranking import ranked
 from signalfold.plans import model_jobs, topic_jobs
 from signalfold.plans.common import Inputs
 from signalfold.sources.models import SavedClassifier
@@ -85,25 +87,37 @@ def forecast_horizon_errors(spark: SparkSession, base_dir: str) -> DataFrame:
     return forecast.horizon_errors(forecast.Forecaster.fit(Inputs(spark, base_dir).feature_table))
 
 
-def article_next_day_forest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One balanced forest over all article series for the next-day label."""
-    inp = Inputs(spark, base_dir)
+def _article_rows(inp: Inputs) -> DataFrame:
+    """The forest's features of every article and day; the newest days have no label yet."""
     feats = features.article_pressure_features(
-        features.article_series(inp.latest_views, inp.t.revisions)
+        features.article_series(inp.latest_views, inp.t.revisions), keep_last=True
     )
-    feats = feats.select(
-        "article_key",
-        "date",
-        "label",
-        "score",
-        F.coalesce("score_lag1", F.lit(0.0)).alias("score_lag1"),
-        F.coalesce("score_7d_avg", F.lit(0.0)).alias("score_7d_avg"),
-        F.weekday("date").alias("day_of_week"),
-        F.month("date").alias("month"),
+    return session.cut_lineage(
+        feats.select(
+            "article_key",
+            "date",
+            "label",
+            "threshold",
+            "score",
+            F.coalesce("score_lag1", F.lit(0.0)).alias("score_lag1"),
+            F.coalesce("score_7d_avg", F.lit(0.0)).alias("score_7d_avg"),
+            F.weekday("date").alias("day_of_week"),
+            F.month("date").alias("month"),
+        )
     )
-    split = session.cut_lineage(features.with_split(feats, ["article_key"]))
+
+
+def _article_forest(rows: DataFrame) -> tuple[Forest, DataFrame]:
+    """One balanced forest over all articles, and the holdout rows."""
+    split = features.with_split(rows.where("label is not null").drop("threshold"), ["article_key"])
     model = classify.fit_forest(split.where("is_train"), ARTICLE_FOREST_FEATURES, "label")
-    return model.probability(split.where(~F.col("is_train"))).select(
+    return model, split.where(~F.col("is_train"))
+
+
+def article_next_day_forest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One balanced forest over all article series for the next-day label."""
+    model, holdout = _article_forest(_article_rows(Inputs(spark, base_dir)))
+    return model.probability(holdout).select(
         "article_key",
         "date",
         F.col("label").cast("int").alias("label"),
@@ -112,6 +126,16 @@ def article_next_day_forest(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def article_watchlist(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All articles by the probability of top-quartile attention on the day after their newest one."""
+    rows = _article_rows(Inputs(spark, base_dir))
+    model, _ = _article_forest(rows)
+    newest = model.probability(rows.where("label is null"))
+    return ranked(newest, F.col("probability").desc(), F.col("article_key").asc()).select(
+        "article_key", "date", F.date_add("date", 1).alias("target_date"), "score", "threshold", "probability", "rank"
+    )
+
+
 def attributions_on(feature_table: DataFrame, model: SavedClassifier | None) -> DataFrame:
     """Tree SHAP attributions of a forest's probability for the latest day; no rows for other models."""
     if model is None or model.kind != "forest":
