@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from signalfold.llm import embedding_dedup, line_dedup, simhash, substring_dedup
 from signalfold.llm.components import smallest_reachable
@@ -82,6 +83,33 @@ def test_passages_inside_running_text_are_found_to_their_ends(spark):
     assert {tuple(r) for r in substring_dedup.repeated_passages(docs).collect()} == expected
 
 
+def test_passages_equal_a_comparison_of_all_windows(spark):
+    rng = random.Random(11)
+    parts = [sentence(rng, n) for n in (5, 9, 14, 21, 26, 40, 70)]
+    texts = []
+    for doc in range(80):
+        chosen = [p if rng.random() < 0.8 else sentence(rng, 12) for p in rng.choices(parts, k=5)]
+        texts.append((doc, rng.choice(" \n").join(chosen)))
+    texts += [(80 + i, texts[3 * i][1]) for i in range(15)]
+    seen, expected = set(), defaultdict(set)
+    for doc, text in texts:
+        words = text.split()
+        for i in range(len(words) - 19):
+            window = tuple(words[i : i + 20])
+            if window in seen:
+                expected[doc].update(range(i, i + 20))
+            seen.add(window)
+    docs = spark.createDataFrame(texts, "doc_id long, text string").withColumn("start", F.lit(1))
+    found = defaultdict(set)
+    for row in substring_dedup.repeated_passages(docs).collect():
+        first = len(texts[row["doc_id"]][1][: row["start"]].split())
+        found[row["doc_id"]].update(range(first, first + row["n_words"]))
+    assert found == expected
+    for row in substring_dedup.without_repeated_passages(docs).collect():
+        words = texts[row["doc_id"]][1].split()
+        assert row["text"].split() == [w for i, w in enumerate(words) if i not in expected[row["doc_id"]]]
+
+
 def one_word_apart(a, b):
     if len(a) == len(b):
         return sum(x != y for x, y in zip(a, b)) == 1
