@@ -110,14 +110,19 @@ def fit_rows(
     rows: list[tuple[np.ndarray, np.ndarray]], good: np.ndarray, size: int, steps: int = 600,
     batch: int = 128, rate: float = 0.1, decay: float = 1e-5,
 ) -> Model:
-    """Fit by mini-batch AdaGrad on the logistic loss; equal rows give equal models."""
+    """Fit by mini-batch AdaGrad on the logistic loss; equal rows give equal models.
+
+    Without rows, the model scores everything 0.5.
+    """
+    if not rows:
+        return Model(0.0, np.zeros(size), np.zeros((size, FACTORS)))
     rng = np.random.default_rng(0)
     params = np.concatenate([np.zeros((size, 1)), rng.normal(0, 0.05, (size, FACTORS))], axis=1)
     seen = np.full_like(params, 1e-6)
-    share = float(np.clip(good.mean() if len(good) else 0.5, 0.01, 0.99))
+    share = float(np.clip(good.mean(), 0.01, 0.99))
     model = Model(float(np.log(share / (1 - share))), params[:, 0], params[:, 1:])
     order = np.empty(0, int)
-    for _ in range(steps if rows else 0):
+    for _ in range(steps):
         if len(order) < batch:
             order = np.concatenate([order, rng.permutation(len(rows))])
         chosen, order = order[:batch], order[batch:]
@@ -176,6 +181,8 @@ def fit(
         yield pd.DataFrame({"bias": [model.bias], "params": [params.tobytes()]})
 
     found = sample.repartition(1).mapInPandas(fitted, "bias double, params binary").first()
+    if found is None:
+        return fit_rows([], np.empty(0), features.size)
     params = np.frombuffer(found["params"], np.float32).reshape(features.size, 1 + FACTORS)
     return Model(found["bias"], params[:, 0], params[:, 1:])
 

@@ -166,3 +166,11 @@ def test_mix_comes_near_its_targets(spark):
     for source, words_ in target.items():
         assert abs(taken[source] - words_) <= 100
     assert mixing.mix(docs.limit(0), (3, 1, 2)).count() == 0
+
+
+def test_without_labels_every_text_scores_a_half(spark):
+    docs = spark.createDataFrame([(1, "some words"), (2, None), (3, "")], "doc_id long, text string")
+    unlabelled = spark.createDataFrame([(1, None)], "doc_id long, good boolean")
+    for labels in (unlabelled, unlabelled.limit(0)):
+        scored = quality_model.score(docs, quality_model.fit(docs, labels)).collect()
+        assert [r["score"] for r in scored] == [0.5] * 3
