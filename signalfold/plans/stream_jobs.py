@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from signalfold import session
 from signalfold.plans.common import Inputs
 from signalfold.sources.tables import table_path
+from signalfold.streaming import additions
 from signalfold.streaming import headlines as stream
 
 
@@ -17,17 +18,28 @@ def stream_paths(spark: SparkSession, base_dir: str) -> stream.HeadlineStreamPat
     )
 
 
+def _feed_files(base_dir: str) -> str:
+    """The landing folder's feed file as a glob, so that the file source can watch its folder."""
+    source = table_path(base_dir, "feed_items")
+    return source[:-1] + "[" + source[-1] + "]"
+
+
+def headline_count_additions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the landed feed entries and return what each fetch run added by day and feed."""
+    path = session.output_path(spark, "stream/additions", base_dir)
+    terms = Inputs(spark, base_dir).relevance_terms
+    additions.start_additions_stream(spark, _feed_files(base_dir), path, terms).awaitTermination()
+    return additions.stored_additions(spark, path)
+
+
 def ingest_headlines_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the landed feed entries into the stored history, then return it.
 
-    The source is the landing folder's feed file (matched by a glob so the
-    file source can watch its folder).  Restarting resumes from the
-    checkpoint: entries already ingested are not read again.
+    Restarting resumes from the checkpoint: entries already ingested are not
+    read again.
     """
     inp = Inputs(spark, base_dir)
     paths = stream_paths(spark, base_dir)
-    source = table_path(base_dir, "feed_items")
-    glob = source[:-1] + "[" + source[-1] + "]"
-    query = stream.start_headline_stream(spark, glob, paths, inp.relevance_terms, inp.feeds)
+    query = stream.start_headline_stream(spark, _feed_files(base_dir), paths, inp.relevance_terms, inp.feeds)
     query.awaitTermination()
     return stream.stored_history(spark, paths)

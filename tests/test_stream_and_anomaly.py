@@ -25,7 +25,7 @@ def test_stream_equals_batch_and_restart_changes_nothing(spark, sf001):
     )
     items = read_table(spark, sf001, "feed_items")
     terms = lexicon.terms(read_table(spark, sf001, "relevance_terms"))
-    feeds = lexicon.distinct_values(items, "source", "feeds")
+    feeds = lexicon.distinct_values(items, "source")
     q = stream.start_headline_stream(spark, src, paths, terms, feeds, max_files_per_trigger=1)
     q.awaitTermination()
     batch = collect.headline_history(items, terms)
