@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import ahocorasick
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalfold import session
@@ -26,6 +26,13 @@ def theme_column(theme: str) -> str:
     return f"theme_{theme}"
 
 
+def body_text() -> Column:
+    """A headline's cleaned ``title + ' ' + description``."""
+    return text.clean_html(
+        F.concat(F.coalesce(F.col("title"), F.lit("")), F.lit(" "), F.coalesce(F.col("description"), F.lit("")))
+    )
+
+
 def tag_headlines(
     history: DataFrame, themes: Sequence[Lexicon], regions: Sequence[Lexicon]
 ) -> DataFrame:
@@ -35,14 +42,11 @@ def tag_headlines(
     distinct keywords found as substrings of its lower-cased form.
     ``region_hits`` maps every configured region to its count.
     """
-    raw_body = F.concat(
-        F.coalesce(F.col("title"), F.lit("")), F.lit(" "), F.coalesce(F.col("description"), F.lit(""))
-    )
     cleaned = history.select(
         "link",
         "date",
         "source",
-        text.clean_html(raw_body).alias("body_text"),
+        body_text().alias("body_text"),
         text.clean_html(F.col("title")).alias("title_clean"),
     ).withColumn("_lower", F.lower("body_text"))
     low = F.col("_lower")

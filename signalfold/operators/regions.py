@@ -96,15 +96,13 @@ def region_snapshot(
     )
 
 
-def region_day_risk(
+def weekly_attention(
     region_daily: DataFrame, activity: DataFrame, region_names: Sequence[str]
 ) -> DataFrame:
-    """Regional risk of every day with topic activity, with a next-day label.
+    """Mentions, views and edits of every region in the seven calendar days up to each day.
 
-    Each configured region has a row on each of these days but the last, active or
-    not. Figures cover the seven calendar days that end on the day, and days
-    without any count 0. Risk is scaled across the regions of one day. The label is
-    1 when the next day's risk reaches the region's upper quartile.
+    Each configured region has a row on each day with topic activity, active or not;
+    days without any count 0.
     """
     none = F.lit(0).cast("bigint")
     names = [name for name, _ in RISK_WEIGHTS]
@@ -125,7 +123,19 @@ def region_day_risk(
         *(F.sum(n).alias(n) for n in names), F.max("listed").alias("listed")
     )
     week = Window.partitionBy("region").orderBy(F.unix_date("date")).rangeBetween(-6, 0)
-    weekly = daily.withColumns({n: F.sum(n).over(week) for n in names}).where("listed")
+    return daily.withColumns({n: F.sum(n).over(week) for n in names}).where("listed").drop("listed")
+
+
+def region_day_risk(
+    region_daily: DataFrame, activity: DataFrame, region_names: Sequence[str]
+) -> DataFrame:
+    """Regional risk of every day with topic activity, with a next-day label.
+
+    The last day has no label and no row. Risk is scaled across the regions of one
+    day. The label is 1 when the next day's risk reaches the region's upper quartile.
+    """
+    names = [name for name, _ in RISK_WEIGHTS]
+    weekly = weekly_attention(region_daily, activity, region_names)
     across = Window.partitionBy("date")
     risk = sum(F.lit(weight) * minmax_over(F.col(n).cast("double"), across) for n, weight in RISK_WEIGHTS)
     series = Window.partitionBy("region")

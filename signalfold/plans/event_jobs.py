@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalfold import session
-from signalfold.operators import collect, events
+from signalfold.operators import collect, events, outlook
 from signalfold.plans.common import Inputs
+from signalfold.sources.sinks import write_table
 
 
 def events_with_heat(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -32,3 +33,17 @@ def event_attention_lags(spark: SparkSession, base_dir: str) -> DataFrame:
     }
     first, last = (datetime.date.fromisoformat(day) for day in (collect.CONFLICT_START, collect.CONFLICT_END))
     return events.attention_lags(collect.select_conflict_events(inp.t.conflict_events), signals, first, last)
+
+
+def region_event_outlook(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each region's chance of more conflict events in the coming week, with and without public attention.
+
+    Writes the outlook and both models' ROC AUC, replacing the previous ones.
+    """
+    inp = Inputs(spark, base_dir)
+    found = outlook.region_event_outlook(
+        inp.t.conflict_events, inp.region_daily, session.cut_lineage(inp.topic_activity), inp.regions
+    )
+    table = write_table(found, session.output_path(spark, "region_event_outlook", base_dir)).table
+    write_table(outlook.outlook_quality(table), session.output_path(spark, "region_event_outlook_quality", base_dir))
+    return table
