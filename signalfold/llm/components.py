@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from signalfold.session import stored
 
 
-def _to_roots(parents: DataFrame) -> DataFrame:
+def to_roots(parents: DataFrame) -> DataFrame:
     """Let every ``node`` point to the last node on its way up instead of the next."""
     while True:
         up = parents.select(F.col("node").alias("via"), F.col("parent").alias("further"))
@@ -41,7 +41,7 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
             .groupBy("node")
             .agg(F.least("node", F.min("near")).alias("parent"))
         )
-        roots = _to_roots(stored(nearest, "parents"))
+        roots = to_roots(stored(nearest, "parents"))
         if found is None:
             found = roots.withColumnRenamed("parent", "component")
         else:

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalfold.llm.common import fresh, table
+from signalfold.llm.components import to_roots
 from signalfold.llm.run_hash import RunHasher, mixed, portions
 from signalfold.session import stored
 
@@ -100,10 +101,12 @@ def repeated_lines(
     """Lines to remove: ``id_col``, ``line``, ``kept_doc_id``, ``kept_line``, ``edits``.
 
     A line goes when an earlier one, by document id and line number, has the same
-    words (``edits`` 0) or is one word apart (``edits`` 1); it is listed with the
-    earliest such line. Lines under ``min_edit_words`` words must be equal, and
-    lines under ``min_words`` words always stay. Null ids and texts give no rows;
-    rows that share an id are read as texts of one document.
+    words (``edits`` 0) or is one word apart (``edits`` 1). It is listed with a line
+    that stays: where the earlier line goes too, with the one that this goes for.
+    Lines under ``min_edit_words`` words must be equal, and lines under
+    ``min_words`` words always stay. Ids must be whole numbers. Null ids and texts
+    give no rows, nor does an empty table; rows that share an id are read as texts
+    of one document.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text")).filter(
         "doc is not null and text is not null"
@@ -132,7 +135,7 @@ def repeated_lines(
         F.min(F.when(F.col("place") < 0, F.col("same_place"))).alias("whole"),
         F.min(F.when(F.col("place") >= 0, F.col("same_place"))).alias("shortened"),
     )
-    near = (
+    near = stored(
         variants.join(by_place, ["variant", "place"])
         .join(by_kind, "variant")
         .withColumn(
@@ -141,9 +144,15 @@ def repeated_lines(
         )
         .filter(F.col("match") < at)
         .groupBy("doc", "line")
-        .agg(F.min("match").alias("match"))
+        .agg(F.min("match").alias("match")),
+        "near-lines",
     )
-    kept = distinct.join(near, ["doc", "line"], "left").select(
+    followed = near.select(at.alias("node"), F.col("match").alias("parent"))
+    stay = near.select("match").distinct().join(near.select(at.alias("gone")), F.col("match") == F.col("gone"), "left_anti")
+    survivors = to_roots(
+        stored(followed.unionAll(stay.select("match", "match")), "line-parents")
+    ).select("node.*", F.col("parent").alias("match"))
+    kept = distinct.join(survivors.where("match != struct(doc, line)"), ["doc", "line"], "left").select(
         "digest", at.alias("first"), "match"
     )
     return (
