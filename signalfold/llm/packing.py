@@ -186,18 +186,23 @@ class SumOfSquares:
         self.by_gap: dict[int, list[int]] = {}
         self.opened = 0
 
-    def place(self, length: int) -> tuple[int, int]:
-        """The sequence a piece goes to and its place there."""
+    def place(self, length: int, avoid: int = -1) -> tuple[int, int]:
+        """The sequence a piece goes to, other than ``avoid``, and its place there."""
         gaps = self.open[length:]
         left = self.open[: len(gaps)].copy()
         left[0] = -1  # a full sequence is closed and counts no more
-        change = np.where(gaps > 0, 2 * (left - gaps) + 2, np.iinfo(np.int64).max)
-        best = int(change.argmin())
+        never = np.iinfo(np.int64).max
+        change = np.where(gaps > 0, 2 * (left - gaps) + 2, never)
         fresh_gap = self.capacity - length
         opening = 2 * int(self.open[fresh_gap]) + 1 if fresh_gap else 0
-        if gaps[best] > 0 and change[best] <= opening:
+        best = int(change.argmin())
+        if gaps[best] == 1 and self.by_gap[best + length][-1] == avoid:
+            change[best] = never
+            best = int(change.argmin())
+        if change[best] <= opening:
             gap = best + length
-            sequence = self.by_gap[gap].pop()
+            waiting = self.by_gap[gap]
+            sequence = waiting.pop(-2 if waiting[-1] == avoid else -1)
             self.open[gap] -= 1
         else:
             gap, sequence = self.capacity, self.opened
@@ -213,8 +218,8 @@ def pack(pieces: DataFrame, capacity: int = 4096, length_col: str = "length") ->
 
     Pieces lie gapless from offset 0. Lengths must be from 1 to ``capacity``.
     The order of work depends on the rows alone, so a repeated task gives the
-    same sequences. An empty table stays empty; own columns of those two names
-    are replaced.
+    same sequences. A repeated row goes to another sequence than the copy before
+    it. An empty table stays empty; own columns of those two names are replaced.
     """
     pieces = pieces.drop("sequence_id", "offset")
     order = fresh(pieces, "deal")
@@ -233,9 +238,15 @@ def pack(pieces: DataFrame, capacity: int = 4096, length_col: str = "length") ->
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bins = SumOfSquares(capacity)
         first = TaskContext.get().partitionId() << 40
+        last_row, sequence = None, -1
         for batch in batches:
             lengths = batch.column(batch.schema.get_field_index(length_col)).to_pylist()
-            found = np.array([bins.place(n) for n in lengths], dtype=np.int64).reshape(-1, 2)
+            places = []
+            for row, length in zip(batch.column(batch.schema.get_field_index(order)).to_pylist(), lengths):
+                sequence, offset = bins.place(length, sequence if row == last_row else -1)
+                last_row = row
+                places.append((sequence, offset))
+            found = np.array(places, dtype=np.int64).reshape(-1, 2)
             columns = [batch.column(batch.schema.get_field_index(c)) for c in kept]
             yield pa.RecordBatch.from_arrays(
                 [*columns, pa.array(found[:, 0] + first), pa.array(found[:, 1])],

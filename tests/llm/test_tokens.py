@@ -1,6 +1,7 @@
 """Token counts and packing against direct encodings, on made-up texts."""
 
 import os
+import random
 from collections import defaultdict
 
 import numpy as np
@@ -83,3 +84,17 @@ def test_tokens_across_a_bound_follow_the_rule():
     assert token_counts.tokens_before(ends, bounds, "start").tolist() == [0, 1, 1, 3, 3, 3]
     assert token_counts.tokens_before(ends, bounds, "middle").tolist() == [0, 0, 1, 2, 3, 3]
     assert token_counts.tokens_before(ends, bounds, "share") == pytest.approx([0, 1 / 3, 2 / 3, 2.4, 2.6, 3])
+
+
+def test_both_copies_of_a_row_go_to_different_sequences(spark):
+    rng = random.Random(9)
+    rows = [(i, rng.randrange(1, 900)) for i in range(600)]
+    packed = packing.pack(spark.createDataFrame(rows + rows, "doc_id long, length long")).collect()
+    places = {(r["doc_id"], r["sequence_id"]) for r in packed}
+    assert len(packed) == len(places) == 1200
+    used = {}
+    for r in sorted(packed, key=lambda r: r["offset"]):
+        assert r["offset"] == used.get(r["sequence_id"], 0)
+        used[r["sequence_id"]] = r["offset"] + r["length"]
+    least = sum(n for _, n in rows) * 2 / 4096
+    assert max(used.values()) <= 4096 and len(used) <= least + 9
