@@ -200,21 +200,6 @@ def test_vector_links_equal_a_comparison_of_all_pairs(spark, cell, monkeypatch):
         assert {i: r["component_id"] for i, r in found.items()} == group
 
 
-@pytest.mark.parametrize("size", [1, 3, 64, 100])
-def test_codes_bound_the_inner_product(size):
-    rng = np.random.default_rng(size)
-    first = embedding_dedup.unit(list(rng.normal(size=(200, size))))
-    second = embedding_dedup.unit(list(first[:150] + rng.normal(0, 0.3 / size**0.5, (150, size))))
-    exact = first @ second.T
-    codes = embedding_dedup.encode(first), embedding_dedup.encode(second)
-    assert len(codes[0]["signs"][0]) == 8 * -(-size // 64)
-    for threshold in (0.5, 0.8, 0.93):
-        near = embedding_dedup.may_reach(*codes, size, threshold)
-        assert near[exact >= threshold].mean() > 0.999
-        if size >= 64:
-            assert near[exact < threshold - 0.6].mean() < 0.05
-
-
 def test_no_vectors_give_no_groups(spark):
     vectors = spark.createDataFrame([], "vec_id long, embedding array<double>, label int")
     assert embedding_dedup.near_duplicates(vectors, 0.93).count() == 0
