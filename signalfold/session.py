@@ -13,12 +13,16 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.signalfold.output.dir"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+#: Folders of the tables that ``stored`` wrote in this process.
+_STORED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Pin the runtime settings the operators rely on.
@@ -134,4 +138,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     path = f"{shared_dir(df.sparkSession)}/signalfold-work/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _STORED[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables written by ``stored`` once nothing reads them any more.
+
+    What was derived from them must be written already. Frames that ``stored``
+    did not return in this process are left alone.
+    """
+    for table in tables:
+        path = _STORED.pop(table, None)
+        if path:
+            context = table.sparkSession.sparkContext
+            folder = context._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
