@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalfold.session import stored
+from signalfold.session import discard, stored
 
 
 def to_roots(parents: DataFrame) -> DataFrame:
     """Let every ``node`` point to the last node on its way up instead of the next."""
+    passed = None
     while True:
         up = parents.select(F.col("node").alias("via"), F.col("parent").alias("further"))
         moved = stored(
@@ -18,7 +19,9 @@ def to_roots(parents: DataFrame) -> DataFrame:
             ),
             "parents",
         )
-        parents = moved.select("node", "parent")
+        if passed is not None:
+            discard(passed)
+        passed, parents = moved, moved.select("node", "parent")
         if moved.filter("moved").isEmpty():
             return parents
 
@@ -41,7 +44,9 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
             .groupBy("node")
             .agg(F.least("node", F.min("near")).alias("parent"))
         )
-        roots = to_roots(stored(nearest, "parents"))
+        nearest = stored(nearest, "parents")
+        roots = to_roots(nearest)
+        discard(nearest)
         if found is None:
             found = roots.withColumnRenamed("parent", "component")
         else:
@@ -53,7 +58,7 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
             )
         from_a = roots.select(F.col("node").alias("a"), F.col("parent").alias("root_a"))
         from_b = roots.select(F.col("node").alias("b"), F.col("parent").alias("root_b"))
-        links = stored(
+        passed, links = links, stored(
             links.join(from_a, "a")
             .join(from_b, "b")
             .filter("root_a != root_b")
@@ -61,4 +66,5 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
             .distinct(),
             "links",
         )
+        discard(passed)
     return found

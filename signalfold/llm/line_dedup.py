@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from signalfold.llm.common import fresh, table
 from signalfold.llm.components import to_roots
 from signalfold.llm.run_hash import RunHasher, mixed, portions
-from signalfold.session import stored
+from signalfold.session import discard, stored
 
 HALVES = ["half0", "half1", "half2", "half3"]
 LINES = "doc long, line int, digest long, half0 long, half1 long, half2 long, half3 long"
@@ -147,11 +147,12 @@ def repeated_lines(
         .agg(F.min("match").alias("match")),
         "near-lines",
     )
+    discard(variants)
     followed = near.select(at.alias("node"), F.col("match").alias("parent"))
     stay = near.select("match").distinct().join(near.select(at.alias("gone")), F.col("match") == F.col("gone"), "left_anti")
-    survivors = to_roots(
-        stored(followed.unionAll(stay.select("match", "match")), "line-parents")
-    ).select("node.*", F.col("parent").alias("match"))
+    parents = stored(followed.unionAll(stay.select("match", "match")), "line-parents")
+    survivors = to_roots(parents).select("node.*", F.col("parent").alias("match"))
+    discard(near, parents)
     kept = distinct.join(survivors.where("match != struct(doc, line)"), ["doc", "line"], "left").select(
         "digest", at.alias("first"), "match"
     )

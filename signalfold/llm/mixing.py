@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from signalfold.llm.common import fresh, table, words
-from signalfold.session import stored
+from signalfold.session import discard, stored
 
 #: Rows that one task puts in order; sources and time spans are cut to this size.
 SLICE_ROWS = 100_000
@@ -158,7 +158,7 @@ def mixing_limits(
         .groupBy(F.col("source").alias("of"))
         .agg(F.collect_list("limit").alias("limits"))
     )
-    return stored(
+    found = stored(
         targets.join(limits, F.col("source").eqNullSafe(F.col("of")), "left").select(
             "source",
             "source_size",
@@ -167,6 +167,8 @@ def mixing_limits(
         ),
         "mix-limits",
     )
+    discard(targets, turns)
+    return found
 
 
 def passes(at: Column, limits: Column) -> Column:

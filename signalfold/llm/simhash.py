@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from signalfold.llm.common import table
 from signalfold.llm.components import smallest_reachable
-from signalfold.session import stored
+from signalfold.session import discard, stored
 
 BITS = 64
 SEED = 42
@@ -204,6 +204,7 @@ def near_duplicates(
     members = stored(
         joined.join(smallest, "of").select(F.col("fingerprint").alias("print"), "component_id"), "print-groups"
     )
+    discard(first)
     return printed.join(members, F.col("fingerprint") == F.col("print")).select(
         id_col, "fingerprint", "component_id"
     )

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from signalfold.llm.common import fresh, table
 from signalfold.llm.run_hash import RunHasher, mixed
-from signalfold.session import stored
+from signalfold.session import discard, stored
 
 WIDE_BLANK = re.compile(r"[^\S\x20\x09-\x0D]")
 RUNS = "doc long, place int, words int, first int, last int, digest long"
@@ -160,8 +160,9 @@ def repeated_passages(
     number of blanks make no difference. Repeated units and windows that overlap or
     adjoin form one passage, and ``first_doc_id`` is the earliest document that one of
     them was first seen in. Whole texts are compared, however long. Ids are whole
-    numbers, or text that holds some; other ids fail. Passages under ``min_words`` words stay. A passage repeated in its own document
-    counts too; words that repeat without a break stay once. Null ids and null or empty
+    numbers, or text that holds some; other ids fail. Passages under ``min_words``
+    words stay. A passage repeated in its own document counts too; words that repeat
+    without a break stay once. Null ids and null or empty
     texts give no rows. Rows that share an id are read as texts of one document.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text")).filter(
@@ -176,6 +177,7 @@ def repeated_passages(
         ),
         "passage-windows",
     )
+    discard(runs)
     repeated = units.unionByName(repeated_units(windows.withColumn("words", F.lit(min_words))))
 
     in_doc = Window.partitionBy("doc").orderBy("place", "words")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalfold.llm.common import table
-from signalfold.session import stored
+from signalfold.session import discard, stored
 
 WILDCARD = "*"
 #: Up to here, paths with different numbers of segments have templates of their own.
@@ -119,12 +119,13 @@ def path_templates(
         part = F.when(F.col("segment").isNull(), F.array().cast("array<string>")).otherwise(
             F.array(F.when(F.col("literal"), F.col("segment")).otherwise(F.lit(WILDCARD)))
         )
-        paths = stored(
+        above, paths = paths, stored(
             here.join(literal, ["host", "template", "segment"], "left").select(
                 "host", "segments", "pages", "labelled", "good", F.concat("template", part).alias("template")
             ),
             "url-paths",
         )
+        discard(above)
     paths = paths.withColumn("template", _without_open_end(F.col("template")))
     totals = paths.groupBy("host", "template").agg(*counts)
     return paths.select("host", "segments", "template").join(totals, ["host", "template"])
