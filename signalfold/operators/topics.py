@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from signalfold import session
+
 DEFAULT_REGION = "Regional"
 
 
@@ -23,7 +25,7 @@ def topic_activity(
     )
     joined = views.join(revisions_per_day, ["date", "article"], "full")
     labelled = joined.join(
-        F.broadcast(topics.select("article", "label", F.col("region").alias("topic_region"))),
+        topics.select("article", "label", F.col("region").alias("topic_region")),
         "article",
         "left",
     )
@@ -76,15 +78,18 @@ def topic_kpis(activity: DataFrame) -> DataFrame:
 def topic_matrix(activity: DataFrame) -> DataFrame:
     """Per (topic, region): sums, active days, latest day, view share, views per edit.
 
-    The grand total is a scalar subquery, not a window over all rows.
+    The sums are materialised, so that the grand total is taken from them and not
+    from the activity once more.
     """
-    grouped = activity.groupBy("topic_label", "region").agg(
-        F.sum("views").cast("bigint").alias("views"),
-        F.sum("revision_count").cast("bigint").alias("revision_count"),
-        F.count_distinct("date").cast("bigint").alias("active_days"),
-        F.max("date").alias("latest_date"),
+    grouped = session.cut_lineage(
+        activity.groupBy("topic_label", "region").agg(
+            F.sum("views").cast("bigint").alias("views"),
+            F.sum("revision_count").cast("bigint").alias("revision_count"),
+            F.count_distinct("date").cast("bigint").alias("active_days"),
+            F.max("date").alias("latest_date"),
+        )
     )
-    total = activity.agg(F.coalesce(F.sum("views"), F.lit(0))).scalar()
+    total = grouped.agg(F.coalesce(F.sum("views"), F.lit(0))).scalar()
     return grouped.select(
         "topic_label",
         "region",

@@ -27,13 +27,12 @@ def _report(name: str, landed: Landed) -> Landed:
 
 def land_page_views(spark: SparkSession, base_dir: str) -> Landed:
     inp = Inputs(spark, base_dir)
-    write_table(
+    latest = write_table(
         inp.latest_views.select("date", "article", "views"),
         session.output_path(spark, "wikimedia_article_views", base_dir),
-        partition_by=None,
     )
     daily = write_table(
-        inp.page_views_daily, session.output_path(spark, "wikimedia_daily", base_dir), sort_within=["date"]
+        collect.daily_page_views(latest.table), session.output_path(spark, "wikimedia_daily", base_dir), sort_within=["date"]
     )
     return _report("collect_page_views", daily)
 
