@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import datetime
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from signalfold import session
-from signalfold.operators import alerts, anomaly, classify, explain, features, forecast, profile, regimes
+from signalfold.operators import alert_history as history
+from signalfold.operators import alerts, anomaly, backtest, classify, explain, features, forecast, profile, regimes
 from signalfold.operators.features import CLASSIFIER_FEATURES
 from signalfold.operators.forest import Forest
 from signalfold.operators.ranking import ranked
@@ -232,6 +236,28 @@ def build_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     return alerts_on(Findings.of(spark, base_dir))
 
 
+def alert_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The outlook alert of every day since the first backtest month, as known then, and whether it came true."""
+    inp = Inputs(spark, base_dir)
+    table = inp.feature_table
+    themes = session.cut_lineage(inp.theme_daily)
+    names = [*ANOMALY_SIGNALS, *(c for c in themes.columns if c != "date")]
+    intensity = session.cut_lineage(history.intensity_so_far(table, themes, "theme_military"))
+
+    def emitted(month: datetime.date) -> DataFrame:
+        known = session.cut_lineage(backtest.as_known_before(table, month))
+        outlook = model_jobs.Classifiers(known.where("is_train or is_test")).forest
+        signals = known.join(themes, "date", "left").select(
+            "date", *(F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in names)
+        )
+        odd = history.odd_days(session.cut_lineage(signals), names, month)
+        return session.cut_lineage(history.outlook_alerts(outlook, odd, intensity))
+
+    with ThreadPoolExecutor(4) as pool:
+        months = list(pool.map(emitted, backtest.test_months(table)))
+    return reduce(DataFrame.unionByName, months, spark.createDataFrame([], history.SCHEMA))
+
+
 def executive_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """One-row summary of threat level, probability, trends, regions, themes and peaks."""
     return summary_on(Findings.of(spark, base_dir))
