@@ -1,34 +1,33 @@
 """Embedding near-dedup with randomly rotated binary codes.
 
 A unit vector is rotated at random and kept as the signs of its components plus
-one correction factor: the inner product with its own code. From these follows an
-unbiased estimate of its inner product with any other vector and a bound on the
-estimate's error. Only pairs whose upper bound reaches the threshold are computed
-again, in double precision.
-
-Vectors meet in cells that share a few sign bits of further rotations. Bits per
-cell grow with the logarithm of the largest group and the number of rotations
-follows from the wanted recall, so no vector is compared with a whole group.
-Large cells are cut into blocks, and each two blocks meet in a task of their own.
+one correction factor: the inner product with its own code. The factor tells the
+angle between vector and code, so by the triangle inequality any vector close to
+the first has a least inner product with its code. Only pairs that reach it are
+computed again, in double precision; no link is lost.
+
+All vectors of a group are compared, whatever its size. A group is cut into blocks,
+and each two blocks meet in a task of their own, so a task's memory has a bound and
+more machines shorten the work, which grows with the square of the largest group.
 """
 
 from __future__ import annotations
 
-from math import acos, ceil, log, log2, pi
+from math import acos
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalfold.llm.common import table
 from signalfold.llm.components import smallest_reachable
 from signalfold.session import discard, stored
 
-#: Vectors that share a cell on average, and most vectors in one block of a cell.
-CELL, BLOCK = 4096, 1024
-#: Standard errors between an estimate and its confidence bound.
-ERRORS = 5.0
+#: Vectors of each side compared at once, and vectors in one block of a group on average.
+CELL, BLOCK = 1024, 8192
+#: Allowance for rounding where codes are multiplied in single precision.
+ROUNDING = 1e-4
 
 
 def rotation(size: int, seed: int) -> np.ndarray:
@@ -47,65 +46,31 @@ def encode(units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Rotated vectors, their sign codes as unit vectors, and the correction factors."""
     rotated = units @ rotation(units.shape[1], 0)
     codes = np.where(rotated >= 0, 1.0, -1.0) / np.sqrt(units.shape[1])
-    return rotated, codes, (rotated * codes).sum(axis=1)
+    factors = (rotated * codes).sum(axis=1)
+    return rotated.astype(np.float32), codes.astype(np.float32), factors
 
 
-def may_reach(
-    rotated: np.ndarray, codes: np.ndarray, factors: np.ndarray, threshold: float
-) -> np.ndarray:
-    """For each vector and code, whether the inner product may reach the threshold."""
-    estimate = (rotated @ codes.T) / factors
-    error = np.sqrt((1 - np.minimum(1, factors**2)) / factors**2 / max(1, codes.shape[1] - 1))
-    return estimate + ERRORS * error >= threshold
+def least_products(factors: np.ndarray, threshold: float) -> np.ndarray:
+    """For each code, the least inner product with a vector that reaches the threshold.
 
+    Such a vector is no further from the code than the code's own vector is, plus the
+    angle of the threshold.
+    """
+    angles = np.arccos(np.minimum(1, factors)) + acos(threshold)
+    return np.cos(np.minimum(np.pi, angles)) - ROUNDING
 
-def cell_plan(largest: int, threshold: float, miss: float) -> tuple[int, int]:
-    """Sign bits per cell and number of rotations for a group size and share of lost pairs.
 
-    Two vectors at the threshold agree in a sign bit with chance 1 - angle / pi.
-    """
-    bits = max(0, ceil(log2(max(1, largest) / CELL)))
-    agree = (1 - acos(threshold) / pi) ** bits
-    return bits, 1 if bits == 0 else ceil(log(miss) / log(1 - agree))
-
-
-def _cells(bits: int, rotations: int, columns: Column) -> Column:
-    """The cell numbers of a vector, one for each rotation."""
-
-    @F.pandas_udf("array<bigint>")
-    def numbered(vectors: pd.Series) -> pd.Series:
-        found = pd.Series([[0] * rotations] * len(vectors), index=vectors.index)
-        for size, same in vectors.groupby(vectors.map(len)):
-            units = unit(list(same)) if bits else np.empty((len(same), 0))
-            cells = np.zeros((len(same), rotations), dtype=np.int64)
-            for r in range(rotations if bits else 0):
-                rng = np.random.default_rng(r + 1)
-                planes = rng.normal(size=(size, bits))
-                cells[:, r] = (units @ planes >= 0) @ (1 << np.arange(bits))
-            found.loc[same.index] = pd.Series(list(cells), index=same.index)
-        return found
-
-    return numbered(columns)
-
-
-def _linked(left: pd.DataFrame, right: pd.DataFrame, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Row numbers of linked pairs that first share a cell in this rotation."""
-    a, b = unit(list(left["vector"])), unit(list(right["vector"]))
-    _, codes, factors = encode(b)
-    i, j = np.nonzero(may_reach(a @ rotation(a.shape[1], 0), codes, factors, threshold))
-    exact = np.concatenate(
-        [np.einsum("ij,ij->i", a[i[k : k + 100_000]], b[j[k : k + 100_000]]) for k in range(0, len(i), 100_000)]
-        or [np.empty(0)]
-    )
-    i, j = i[exact >= threshold], j[exact >= threshold]
-    turn = int(left["turn"].iloc[0])
-    if turn:
-        before = np.array(list(left["cells"]))[:, :turn], np.array(list(right["cells"]))[:, :turn]
-        new = np.ones(len(i), dtype=bool)
-        for t in range(turn):
-            new &= before[0][i, t] != before[1][j, t]
-        i, j = i[new], j[new]
-    return i, j
+def lowest_linked(size: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """For each of ``size`` rows, the smallest row it hangs together with by links i-j."""
+    lowest = np.arange(size)
+    while True:
+        moved = lowest.copy()
+        np.minimum.at(moved, i, lowest[j])
+        np.minimum.at(moved, j, moved[i])
+        moved = moved[moved]
+        if (moved == lowest).all():
+            return lowest
+        lowest = moved
 
 
 def _links_in(block: pd.DataFrame, threshold: float) -> pd.DataFrame:
@@ -114,30 +79,33 @@ def _links_in(block: pd.DataFrame, threshold: float) -> pd.DataFrame:
     Passing on a chain's smallest vector instead of all pairs keeps the output
     as long as the input.
     """
-    sides = [side.reset_index(drop=True) for _, side in block.groupby("block")]
-    if len(sides) == 1 and block["low"].iloc[0] != block["high"].iloc[0]:
-        return pd.DataFrame({"a": [], "b": [], "n": []}, dtype="int64")
-    left, right = sides[0], sides[-1]
-    i, j = _linked(left, right, threshold)
-    if len(sides) == 1:
-        i, j = i[i < j], j[i < j]
-        both = left
-    else:
-        j = j + len(left)
-        both = pd.concat([left, right], ignore_index=True)
-    copies = both["copies"].to_numpy()
-    found = np.bincount(i, copies[j], len(both)) + np.bincount(j, copies[i], len(both))
-    ids = both["first"].to_numpy()
-    lowest = ids.copy()
-    while len(i):
-        moved = lowest.copy()
-        np.minimum.at(moved, i, lowest[j])
-        np.minimum.at(moved, j, moved[i])
-        if (moved == lowest).all():
-            break
-        lowest = moved
+    low, high = block["low"].iloc[0], block["high"].iloc[0]
+    rows = block.sort_values(["block", "first"])
+    units = unit(list(rows["vector"]))
+    rotated, codes, factors = encode(units)
+    least = least_products(factors, threshold)
+    copies, ids = rows["copies"].to_numpy(), rows["first"].to_numpy()
+    count, left = len(rows), int((rows["block"] == low).sum())
+    found, ends = np.zeros(count, np.int64), [(np.arange(0), np.arange(0))]
+    for a in range(0, left, CELL):
+        one = np.arange(a, min(a + CELL, left))
+        for b in range(a if low == high else left, count, CELL):
+            other = np.arange(b, min(b + CELL, count))
+            near = rotated[one] @ codes[other].T >= least[other]
+            if a == b:
+                near = np.triu(near, 1)
+            x, y = near.any(axis=1), near.any(axis=0)
+            close = near[np.ix_(x, y)] & (units[one[x]] @ units[other[y]].T >= threshold)
+            found[one[x]] += close @ copies[other[y]]
+            found[other[y]] += copies[one[x]] @ close
+            i, j = np.nonzero(close)
+            both = np.concatenate([one[x], other[y]])
+            lowest = lowest_linked(len(both), i, j + x.sum())
+            ends.append((both, both[lowest]))
+    lowest = lowest_linked(count, *(np.concatenate(side) for side in zip(*ends)))
+    smallest = pd.Series(ids).groupby(lowest).transform("min").to_numpy()
     linked = found > 0
-    return pd.DataFrame({"a": ids[linked], "b": lowest[linked], "n": found[linked].astype("int64")})
+    return pd.DataFrame({"a": ids[linked], "b": smallest[linked], "n": found[linked]})
 
 
 def near_duplicates(
@@ -146,16 +114,14 @@ def near_duplicates(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     group_col: str = "label",
-    miss: float = 0.001,
 ) -> DataFrame:
     """Each vector's number of direct links and its component's smallest id.
 
     Vectors are linked when their groups are equal and not null, their lengths
     are equal, and their cosine reaches ``threshold``. Vectors that are null,
     empty, zero or hold a null or non-finite component link with nothing and are
-    their own component. ``miss`` is the share of pairs right at the threshold
-    that may be lost; closer pairs are lost less often. Equal vectors are
-    compared once and counted as often as they occur. Ids must be unique.
+    their own component. All pairs are found, however many vectors there are. Equal
+    vectors are compared once and counted as often as they occur. Ids must be unique.
     """
     vector = F.col(vector_col).cast("array<double>")
     usable = (
@@ -175,32 +141,23 @@ def near_duplicates(
         .select("key.of", "key.vector", "first", "copies"),
         "vectors",
     )
-    largest = distinct.groupBy("of").count().agg(F.max("count")).first()[0] or 0
-    bits, rotations = cell_plan(largest, threshold, miss)
-    placed = stored(
-        distinct.withColumn("cells", _cells(bits, rotations, F.col("vector"))).select(
-            "*", F.posexplode("cells").alias("turn", "cell")
-        ),
-        "vector-cells",
-    )
-    cell = ["of", "turn", "cell", "size"]
-    spread = placed.withColumn("size", F.size("vector"))
-    blocks = spread.groupBy(*cell).agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    group = ["of", "size"]
+    sized = distinct.withColumn("size", F.size("vector"))
+    blocks = sized.groupBy(*group).agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     own = F.pmod(F.xxhash64("first"), F.col("blocks"))
     met = (
-        spread.join(blocks, cell)
+        sized.join(blocks, group)
         .withColumn("block", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
         .withColumn("low", F.least("block", "other"))
         .withColumn("high", F.greatest("block", "other"))
     )
     links = stored(
-        met.groupBy(*cell, "low", "high").applyInPandas(
+        met.groupBy(*group, "low", "high").applyInPandas(
             lambda block: _links_in(block, threshold), "a long, b long, n long"
         ),
         "vector-links",
     )
-    discard(placed)
     counts = links.groupBy("a").agg(F.sum("n").alias("others"))
     groups = smallest_reachable(links)
     classes = (

@@ -200,6 +200,22 @@ def test_vector_links_equal_a_comparison_of_all_pairs(spark, cell, monkeypatch):
         assert {i: r["component_id"] for i, r in found.items()} == group
 
 
+def test_no_link_at_the_threshold_is_lost_in_a_large_group(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "CELL", 64)
+    monkeypatch.setattr(embedding_dedup, "BLOCK", 512)
+    rng = np.random.default_rng(5)
+    one = rng.normal(size=(3000, 48))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    away = rng.normal(size=one.shape)
+    away -= (away * one).sum(axis=1, keepdims=True) * one
+    away /= np.linalg.norm(away, axis=1, keepdims=True)
+    other = 0.9301 * one + np.sqrt(1 - 0.9301**2) * away
+    rows = [(i, v.tolist(), 0) for i, v in enumerate([*one, *other])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in embedding_dedup.near_duplicates(vectors, 0.93).collect()}
+    assert found == {i: (1, i % 3000) for i in range(6000)}
+
+
 def test_no_vectors_give_no_groups(spark):
     vectors = spark.createDataFrame([], "vec_id long, embedding array<double>, label int")
     assert embedding_dedup.near_duplicates(vectors, 0.93).count() == 0
