@@ -73,3 +73,29 @@ def test_query_matches_same_with_literal_and_automaton_scan(spark, sf001):
     a = sorted(tuple(r) for r in literal.collect())
     b = sorted(tuple(r) for r in scanned.collect())
     assert a == b and len(a) > 0
+
+
+def test_query_matches_are_counted_by_day_before_they_are_shuffled(spark):
+    import datetime as dt
+    from collections import Counter
+
+    from signalfold.operators import headlines
+
+    words = ["strike", "drone", "karsk", "velmora", "port"]
+    items = [
+        (f"l{i}", dt.date(2026, 1, 1 + i % 3), " ".join(w for k, w in enumerate(words) if i >> k & 1), None)
+        for i in range(1200)
+    ]
+    history = spark.createDataFrame(items, "link string, date date, title string, description string")
+    texts = [f'("{a}" OR "{b}") AND {c}' for a in words for b in words for c in words]
+    news = spark.createDataFrame(list(enumerate([*texts, "", "port AND "])), "query_id long, query string")
+    expected = Counter()
+    for number, query in enumerate(texts):
+        either, last = query.replace('"', "").strip("(").split(") AND ")
+        for _, day, title, _ in items:
+            if last in title and any(term in title for term in either.split(" OR ")):
+                expected[number, day] += 1
+    found = headlines.query_headline_matches(news, history)
+    assert {(r["query_id"], r["date"]): r["matches"] for r in found.collect()} == dict(expected)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan
