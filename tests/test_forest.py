@@ -146,3 +146,17 @@ def test_a_reloaded_classifier_scores_as_before(spark, tmp_path):
         after = load_classifier(spark, path).score(df).select("id", "probability", "prediction").collect()
         assert sorted(before) == sorted(after) and len({r["prediction"] for r in after}) == 2
     assert load_classifier(spark, str(tmp_path / "none")) is None
+
+
+def test_only_holdout_rows_are_scored_for_a_forecast_band(spark):
+    from signalfold.operators import forecast
+
+    class Half:
+        def predict(self, df):
+            assert df.where("is_train").isEmpty()
+            return df.withColumn("prediction", F.col("score") / 2)
+
+    rows = [("a", True, 8.0), ("a", False, 2.0), ("a", False, 6.0), ("b", True, 1.0)]
+    frame = spark.createDataFrame(rows, "article_key string, is_train boolean, score double")
+    found = forecast.holdout_errors(Half(), frame, ["article_key"], "score").collect()
+    assert sorted(map(tuple, found)) == [("a", 1, 2, 2.0, 1.0), ("b", 1, 0, 0.0, 0.0)]
